@@ -220,9 +220,10 @@ WITH d AS (SELECT CAST(location_type AS DOUBLE) AS x1, average_moisture_in_park
 s AS (SELECT count(*) AS n, sum(x1) AS s1, sum(x2) AS s2, sum(y) AS sy, sum(x1*x1) AS s11, sum(x2*x2) AS s22,
              sum(x1*x2) AS s12, sum(x1*y) AS s1y, sum(x2*y) AS s2y FROM d),
 c AS (SELECT n * s11 - s1 * s1 AS a11, n * s12 - s1 * s2 AS a12, n * s22 - s2 * s2 AS a22,
-             n * s1y - s1 * sy AS b1, n * s2y - s2 * sy AS b2, n, s1, s2, sy FROM s),
-b AS (SELECT (b1 * a22 - b2 * a12) / (a11 * a22 - a12 * a12) AS beta1,
-             (b2 * a11 - b1 * a12) / (a11 * a22 - a12 * a12) AS beta2, n, s1, s2, sy FROM c)
+             n * s1y - s1 * sy AS b1, n * s2y - s2 * sy AS b2, n, s1, s2, sy, s11 FROM s),
+b AS (SELECT CASE WHEN a11 <= 1e-9 * n * s11 THEN 0.0 ELSE (b1 * a22 - b2 * a12) / (a11 * a22 - a12 * a12) END AS beta1,
+             CASE WHEN a11 <= 1e-9 * n * s11 THEN b2 / a22 ELSE (b2 * a11 - b1 * a12) / (a11 * a22 - a12 * a12) END AS beta2,
+             n, s1, s2, sy FROM c)
 SELECT id, CASE WHEN (average_atmospheric_pressure IS NULL OR isnan(average_atmospheric_pressure))
                      AND location_type IS NOT NULL
                      AND average_moisture_in_park IS NOT NULL AND NOT isnan(average_moisture_in_park)
