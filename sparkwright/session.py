@@ -38,6 +38,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def local_path(path: str) -> str | None:
+    """The POSIX path of a ``file:`` URI or plain path; None for other file systems."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        return None
+    return path
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under :func:`shared_dir` for one run."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
@@ -47,3 +58,44 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder (reliable checkpoint)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_shipped: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package: str = "sparkwright") -> None:
+    """Make a Python package importable by the executors' Python workers.
+
+    Jobs that run Python on the executors (Arrow-batched UDFs) refer to
+    helpers of this package.  On a cluster the package normally ships with
+    ``--py-files``; when the workers cannot see it, this zips the package
+    once per session into the shared folder and adds it with ``addPyFile``.
+    """
+    import importlib
+    import zipfile
+
+    sc = spark.sparkContext
+    tag = (sc.applicationId, package)
+    if tag in _shipped:
+        return
+    mod = importlib.import_module(package)
+    root = os.path.dirname(os.path.abspath(mod.__file__))
+    base = os.path.dirname(root)
+    # The archive only has to exist on this (driver) machine: addPyFile
+    # serves it to the executors.
+    target = local_path(fresh_dir(spark, "pyfiles")) or tempfile.mkdtemp(prefix="sparkwright-pyfiles-")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, f"{package.replace('.', '_')}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, base))
+        parts = package.split(".")
+        for i in range(1, len(parts)):
+            init = os.path.join(base, *parts[:i], "__init__.py")
+            if os.path.exists(init):
+                zf.write(init, os.path.relpath(init, base))
+    sc.addPyFile(archive)
+    _shipped.add(tag)
