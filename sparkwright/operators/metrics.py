@@ -43,7 +43,8 @@ def per_class_counts(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     return truth.join(pred, "c", "left").withColumn("pred", F.coalesce(F.col("pred"), F.lit(0)))
 
 
-def _f_beta(tp, pred, support, beta: float = 1.0):
+def f_beta(tp, pred, support, beta: float = 1.0):
+    """F-beta from true positives, predicted and actual counts; 0 when undefined."""
     b2 = beta * beta
     denom = (1 + b2) * tp + b2 * (support - tp) + (pred - tp)
     return F.when(denom > 0, (1 + b2) * tp / denom).otherwise(F.lit(0.0))
@@ -66,9 +67,9 @@ def f_measure(df: DataFrame, actual: str, predicted: str, beta: float = 1.0,
     """Micro F (pooled counts), macro F (mean over true classes, 0 when undefined)
     and the F of the positive class."""
     pc = per_class_counts(df, actual, predicted).withColumn(
-        "f", _f_beta(F.col("tp"), F.col("pred"), F.col("support"), beta))
+        "f", f_beta(F.col("tp"), F.col("pred"), F.col("support"), beta))
     return pc.agg(
-        _f_beta(F.sum("tp"), F.sum("pred"), F.sum("support"), beta).alias("micro"),
+        f_beta(F.sum("tp"), F.sum("pred"), F.sum("support"), beta).alias("micro"),
         F.avg("f").alias("macro"),
         F.coalesce(F.max(F.when(F.col("c") == F.lit(positive), F.col("f"))), F.lit(0.0)).alias("positive"),
     )
@@ -77,7 +78,7 @@ def f_measure(df: DataFrame, actual: str, predicted: str, beta: float = 1.0,
 def weighted_f1(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     """Sum over true classes of (n_c / n) * F1_c; predictions outside the label set are wrong."""
     pc = per_class_counts(df, actual, predicted).withColumn(
-        "f", _f_beta(F.col("tp"), F.col("pred"), F.col("support")))
+        "f", f_beta(F.col("tp"), F.col("pred"), F.col("support")))
     return pc.agg(
         (F.sum(F.col("support") * F.col("f")) / F.sum("support")).alias("weighted_f1"),
         F.sum("support").cast("long").alias("n"),

@@ -242,7 +242,7 @@ def _compare(spark: SparkSession, data_dir: str, study: bool, seed: int = 42) ->
     for sname, sampler in samplers.items():
         sampled = sampler(fit_rows).select("features", "label").cache()
         scorers = classify.fit_models(sampled, models, len(names), 2)
-        preds = classify.long_predictions(scorers, valid.select("loan_id", "features"), "loan_id")
+        preds = classify.long_predictions(scorers, valid.select("loan_id", "features"), "loan_id").cache()
         voted = classify.vote(preds, "loan_id").withColumn("model", F.lit("vote"))
         board = classify.leaderboard(preds.unionByName(voted), valid, "loan_id", "label",
                                      times={k: t for k, (_, t) in scorers.items()})

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.operators import profile
-from sparkwright.session import load_table
+from sparkwright.session import fresh_dir, load_table
+from sparkwright.sources.files import checkpoint_features
 
 # The ten weather readings of the footfall table, in imputation order.
 WEATHER = [
@@ -195,3 +196,15 @@ SELECT count(upvotes) AS n, min(upvotes) AS "min", avg(upvotes) AS mean,
        quantile_cont(upvotes, 0.99) AS p99, max(upvotes) AS "max"
 FROM questions WHERE split = 'train' AND upvotes IS NOT NULL
 """
+
+
+def feature_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Footfall readings written to a folder in the shared storage and read back.
+
+    The table is written twice into the same folder to show that a rerun
+    replaces the earlier output rather than appending to it.
+    """
+    f = load_table(spark, data_dir, "footfall").select("id", "park_id", "date", "footfall")
+    path = fresh_dir(spark, "footfall-features")
+    checkpoint_features(f, path)
+    return checkpoint_features(f, path)
