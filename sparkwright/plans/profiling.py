@@ -208,3 +208,6 @@ def feature_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "footfall-features")
     checkpoint_features(f, path)
     return checkpoint_features(f, path)
+
+
+FEATURE_CHECKPOINT_SQL = "SELECT id, park_id, date, footfall FROM footfall"
