@@ -21,6 +21,7 @@ def is_train():
     """Rows of the train split."""
     return F.col("split") == "train"
 
+
 CALENDAR = ["year", "month", "day", "weekday", "hour"]
 
 
@@ -49,9 +50,16 @@ def predict_counts(model, rows: DataFrame, levels: dict, key: str = "id") -> Dat
 
 
 def hourly_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each test hour's count from calendar parts and counter with a Poisson model."""
+    """Forecast each test hour's count from calendar parts and counter with a Poisson model.
+
+    With no usable train hours there is nothing to fit: every test row is
+    returned with a null count.
+    """
     h = hourly_count_features(load_table(spark, data_dir, "hourly_counts"))
     train = h.filter(is_train() & F.col("count").isNotNull() & F.col("ts").isNotNull()).cache()
+    if train.isEmpty():
+        train.unpersist()
+        return h.filter(F.col("split") == "test").select("id", F.lit(None).cast("long").alias("count"))
     levels = {c: fitted_levels(train, c) for c in [*CALENDAR, "counter_id"]}
     model = fit_count_model(train, levels)
     out = predict_counts(model, h.filter(F.col("split") == "test"), levels)
