@@ -69,7 +69,9 @@ def f_measure(df: DataFrame, actual: str, predicted: str, beta: float = 1.0,
     pc = per_class_counts(df, actual, predicted).withColumn(
         "f", f_beta(F.col("tp"), F.col("pred"), F.col("support"), beta))
     return pc.agg(
-        f_beta(F.sum("tp"), F.sum("pred"), F.sum("support"), beta).alias("micro"),
+        # Pooled over every scored row, so predictions of labels that never
+        # occur count as false positives: micro F equals accuracy.
+        f_beta(F.sum("tp"), F.sum("support"), F.sum("support"), beta).alias("micro"),
         F.avg("f").alias("macro"),
         F.coalesce(F.max(F.when(F.col("c") == F.lit(positive), F.col("f"))), F.lit(0.0)).alias("positive"),
     )
