@@ -26,7 +26,7 @@ from sparkwright.operators import classify, corpus, encode, impute, metrics, red
 from sparkwright.operators.models import design_matrix
 from sparkwright.plans.tabular import CODER_AS_OF, bank_score_sum, is_train
 from sparkwright.plans.text import lexicon_table
-from sparkwright.session import load_table
+from sparkwright.session import cut_lineage, load_table
 
 log = logging.getLogger(__name__)
 
@@ -228,7 +228,9 @@ def _compare(spark: SparkSession, data_dir: str, study: bool, seed: int = 42) ->
     train = loans.filter(is_train())
     feats, names = loan_features(loans, train, seed, study)
     x = _assembled(feats.filter(is_train() & F.col("loan_status").isNotNull()), names)
-    x = sampling.train_valid_split(x, "loan_id", 0.2, seed).cache()
+    # Checkpoints cut the long plan of imputation joins and keyed ranks, so
+    # the many model fits below neither re-plan nor recompute it.
+    x = cut_lineage(sampling.train_valid_split(x, "loan_id", 0.2, seed))
     fit_rows, valid = x.filter(F.col("part") == "train"), x.filter(F.col("part") == "valid")
     samplers = {
         "under": lambda d: sampling.undersample(d, "label", "loan_id", seed),
@@ -240,7 +242,7 @@ def _compare(spark: SparkSession, data_dir: str, study: bool, seed: int = 42) ->
               "boosted_trees", "linear_svm"]
     boards = []
     for sname, sampler in samplers.items():
-        sampled = sampler(fit_rows).select("features", "label").cache()
+        sampled = cut_lineage(sampler(fit_rows).select("features", "label"))
         scorers = classify.fit_models(sampled, models, len(names), 2)
         preds = classify.long_predictions(scorers, valid.select("loan_id", "features"), "loan_id").cache()
         voted = classify.vote(preds, "loan_id").withColumn("model", F.lit("vote"))
@@ -280,12 +282,12 @@ def loan_approval_ensemble(spark: SparkSession, data_dir: str, rounds: int = 10,
     all_preds = []
     for r in range(rounds):
         feats, names = loan_features(loans, train, seed + r, study=True)
-        x = _assembled(feats, names)
+        x = cut_lineage(_assembled(feats, names))
         lab = x.filter(is_train() & F.col("label").isNotNull())
         n = lab.count()
         take = int(fraction * n)
         ranked = sampling.rank_by_draw(lab, keyed_uniform(seed + r, "round", F.col("loan_id")), pos_col="_p")
-        sub = ranked.filter(F.col("_p") < take).select("features", "label").cache()
+        sub = cut_lineage(ranked.filter(F.col("_p") < take).select("features", "label"))
         scorers = classify.fit_models(sub, ENSEMBLE_MODELS, len(names), 2)
         preds = classify.long_predictions(scorers, x.filter(F.col("split") == "test").select("loan_id", "features"),
                                           "loan_id")
@@ -331,7 +333,7 @@ def tweet_stack(spark: SparkSession, data_dir: str, n_max: int, c: float, seed:
     scale = ElementwiseProduct(scalingVec=Vectors.dense([v + 1.0 for v in idf_model.idf.toArray()]),
                                inputCol="tf", outputCol="tfidf_raw")
     norm = Normalizer(inputCol="tfidf_raw", outputCol="features", p=2.0)
-    vec = norm.transform(scale.transform(cv.transform(df))).drop("tf", "tfidf_raw", "grams").cache()
+    vec = cut_lineage(norm.transform(scale.transform(cv.transform(df))).drop("tf", "tfidf_raw", "grams"))
 
     def make():
         return LogisticRegression(regParam=1.0 / (c * n), maxIter=100, standardization=False)
@@ -350,7 +352,7 @@ def tweet_stack(spark: SparkSession, data_dir: str, n_max: int, c: float, seed:
     second = vec.select("id", "split", "label", "_hold", "polarity", *stats.keys()).join(
         oof_df.unionByName(rest), "id")
     names = ["text_label", "polarity", *stats.keys()]
-    s2 = VectorAssembler(inputCols=names, outputCol="features").transform(second).cache()
+    s2 = cut_lineage(VectorAssembler(inputCols=names, outputCol="features").transform(second))
     meta = LogisticRegression(maxIter=100).fit(s2.filter(is_train() & F.col("label").isNotNull() & ~F.col("_hold")))
     hold = meta.transform(s2.filter(F.col("_hold") & F.col("label").isNotNull()))
     log.info("tweet stack holdout: F1 %s accuracy %s", metrics.positive_f1(hold, "label", "prediction"),
@@ -392,9 +394,9 @@ def bank_post_sentiment(spark: SparkSession, data_dir: str, k: int = 250, seed:
     x = x.join(clean.select("id", "split", (F.signum("_s") + 1).alias("label")), "id")
     n_feat = len(x.select("features").first()[0])
     lab = x.filter(is_train())
-    lab = lab.withColumn("_hold", _holdout(lab, ["id"], seed)).cache()
-    balanced = sampling.undersample(lab.filter(~F.col("_hold")), "label", "id", seed).select(
-        "features", "label").cache()
+    lab = cut_lineage(lab.withColumn("_hold", _holdout(lab, ["id"], seed)))
+    balanced = cut_lineage(sampling.undersample(lab.filter(~F.col("_hold")), "label", "id", seed).select(
+        "features", "label"))
     scorers = classify.fit_models(balanced, POST_MODELS, n_feat, 3)
     hold_votes = classify.vote(classify.long_predictions(
         scorers, lab.filter(F.col("_hold")).select("id", "features"), "id"), "id")
