@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sparkwright.functions.arrays import bind
+
 # A small default English stopword set for the raw-text statistics.
 DEFAULT_STOPWORDS = ("the", "a", "an", "and", "is", "to", "of", "in")
 
@@ -93,14 +95,21 @@ def word_runs(text: Column, min_len: int = 2) -> Column:
 
 
 def ngrams(tokens: Column, n_min: int = 1, n_max: int = 3) -> Column:
-    """All n-grams of consecutive tokens for n in n_min..n_max, joined by spaces."""
-    parts = []
-    for n in range(n_min, n_max + 1):
-        parts.append(
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(F.size(tokens) - n + 1, F.lit(0))),
-                lambda i, n=n: F.array_join(F.slice(tokens, i, n), " "),
-            )
-        )
-        parts[-1] = F.when(F.size(tokens) >= n, parts[-1]).otherwise(F.array().cast("array<string>"))
-    return F.flatten(F.array(*parts)) if len(parts) > 1 else parts[0]
+    """All n-grams of consecutive tokens for n in n_min..n_max, joined by spaces.
+
+    The token array is bound once per row, so a token expression (such as
+    a regular-expression split) is not re-evaluated for every n-gram.
+    """
+    def gram_at(t: Column, n: int):
+        # A one-parameter lambda: transform passes the element index to a
+        # second parameter, so n must not be bound as a default argument.
+        return lambda i: F.array_join(F.slice(t, i, n), " ")
+
+    def body(t: Column) -> Column:
+        parts = []
+        for n in range(n_min, n_max + 1):
+            grams = F.transform(F.sequence(F.lit(1), F.greatest(F.size(t) - n + 1, F.lit(1))), gram_at(t, n))
+            parts.append(F.when(F.size(t) >= n, grams).otherwise(F.array().cast("array<string>")))
+        return F.flatten(F.array(*parts)) if len(parts) > 1 else parts[0]
+
+    return bind(tokens, body)
