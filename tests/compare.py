@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import os
+
+import duckdb
 
 
 def _norm(v):
@@ -50,3 +53,12 @@ def same_rows(got_cols, got_rows, exp_cols, exp_rows) -> str | None:
     if bad:
         return f"{len(bad)} rows differ, e.g. {bad[0]}"
     return None
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with one view per Parquet table of ``data_dir``."""
+    con = duckdb.connect()
+    for f in sorted(os.listdir(data_dir)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{data_dir}/{f}')")
+    return con

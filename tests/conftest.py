@@ -10,7 +10,6 @@ import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -46,15 +45,6 @@ def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per Parquet table of ``data_dir``."""
-    con = duckdb.connect()
-    for f in sorted(os.listdir(data_dir)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{data_dir}/{f}')")
-    return con
-
-
 @pytest.fixture
 def scratch():
     """A fresh scratch folder for one test."""
