@@ -329,7 +329,7 @@ def tweet_stack(spark: SparkSession, data_dir: str, n_max: int, c: float, seed:
     cv = CountVectorizer(inputCol="grams", outputCol="tf", minDF=1.0).fit(fit_rows)
     idf_model = IDF(inputCol="tf", outputCol="tfidf_raw").fit(cv.transform(fit_rows))
     n = fit_rows.count()
-    # Smoothed idf + 1 of the reference vectoriser: Spark's idf is ln((n+1)/(df+1)).
+    # Smoothed idf plus one, as common TF-IDF vectorisers use; Spark's idf is ln((n+1)/(df+1)).
     scale = ElementwiseProduct(scalingVec=Vectors.dense([v + 1.0 for v in idf_model.idf.toArray()]),
                                inputCol="tf", outputCol="tfidf_raw")
     norm = Normalizer(inputCol="tfidf_raw", outputCol="features", p=2.0)

@@ -1,6 +1,6 @@
 """Row-level preparation jobs: joins, recodes, imputers, encoders and features.
 
-Each job reads the table(s) it needs and returns the contract columns.  The
+Each job reads the table(s) it needs and returns its documented columns.  The
 ``*_SQL`` constants state the same result in SQL for the DuckDB tests.
 """
 
