@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparkwright.session import fresh_dir, load_table
 
@@ -44,3 +45,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20)
             total += n
         if batch.num_rows > first:
             yield batch.slice(first)
+
+
+#: Rows of (key, value) that may be sent to every task.
+SENT_ROWS = 1_000_000
+
+
+def with_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id", how: str = "inner") -> DataFrame:
+    """Join short label rows to documents; up to ``SENT_ROWS`` labels go to the texts, so that the texts stay put."""
+    small = labels.limit(SENT_ROWS + 1).count() <= SENT_ROWS
+    return docs.join(F.broadcast(labels) if small else labels, key, how)

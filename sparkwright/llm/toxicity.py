@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm.tables import documents, materialise
+from sparkwright.llm.tables import documents, materialise, with_labels
 from sparkwright.session import load_table, ship_package
 
 #: Labelled texts of each label to learn from.
@@ -232,6 +232,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = load_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(with_labels(docs.where(~held_out).select("doc_id", "text"), labels))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity(model, F.col("text"), spark).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int"))
