@@ -220,6 +220,18 @@ def near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2, id_col: st
     return prints.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each group, with all columns: the one with the smallest id (null before any), or text hash for equal ids."""
+    # Different texts may share an id, so a row is known by both; rows alike in both are copies.
+    rows = docs.withColumn("_row", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    groups = materialise(near_duplicates(rows.select("_row", text_col), width, radius, "_row", text_col), "groups").withColumnRenamed("doc_id", "_row")
+    kept = rows.join(groups.where("_row > component_id").select("_row").distinct(), "_row", "left_anti")
+    repeated = groups.groupBy("_row").count().where("count > 1").select("_row")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.select(*docs.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents by fingerprints of three-word shingles within two bits."""
     return near_duplicates(documents(spark, data_dir), 3, 2).select(
