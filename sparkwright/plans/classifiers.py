@@ -9,10 +9,11 @@ and returns one label per test row.  Reported metrics are logged.
 from __future__ import annotations
 
 import logging
+from functools import reduce as reduce_rows
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer, StopWordsRemover, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,10 +79,11 @@ def attempts_range_classifier(spark: SparkSession, data_dir: str, seed: int = 42
     x = df.select("user_id", "problem_id", "split", "_hold", F.col("attempts_range").cast("double").alias("label"),
                   array_to_vector(F.array(*feats)).alias("features")).cache()
     fit_rows = x.filter(is_train() & F.col("label").isNotNull() & ~F.col("_hold"))
-    model = RandomForestClassifier(numTrees=50, maxDepth=10, seed=seed, featureSubsetStrategy="sqrt").fit(fit_rows)
-    hold = model.transform(x.filter(is_train() & F.col("label").isNotNull() & F.col("_hold")))
+    forest = RandomForestClassifier(numTrees=50, maxDepth=10, seed=seed, featureSubsetStrategy="sqrt")
+    hold = forest.fit(fit_rows).transform(x.filter(is_train() & F.col("label").isNotNull() & F.col("_hold")))
     wf1 = metrics.weighted_f1(hold, "label", "prediction").first()["weighted_f1"]
     log.info("attempts_range weighted F1 on holdout: %s", wf1)
+    model = forest.fit(x.filter(is_train() & F.col("label").isNotNull()))
     test = model.transform(x.filter(F.col("split") == "test")).select(
         "user_id", "problem_id", F.col("prediction").cast("int").alias("attempts_range"))
     return _number_copies(test, ["user_id", "problem_id"], "attempts_range").select(
@@ -311,10 +313,33 @@ def _tweet_tokens(t: DataFrame) -> DataFrame:
     return corpus.stem_tokens(toks, "id", "tokens", "english")
 
 
-def tweet_stack(spark: SparkSession, data_dir: str, n_max: int, c: float, seed: int = 42,
-                folds: int = 5) -> DataFrame:
+def best_threshold(scored: DataFrame, goal: str) -> float:
+    """The probability of label 1, in hundredths, from which on calling a row positive serves the goal best.
+
+    ``goal`` is ``f1`` of the positive class, or ``accuracy`` among thresholds
+    that find at least one positive row.
+    """
+    bins = scored.groupBy(F.round("score", 2).alias("at")).agg(F.sum("label").alias("ones"), F.count("*").alias("n"))
+    rows = sorted(((r["at"], r["ones"], r["n"]) for r in bins.collect()), reverse=True)
+    ones, total = sum(r[1] for r in rows), sum(r[2] for r in rows)
+    best, found, called = (-1.0, 0.5), 0.0, 0
+    for at, hits, n in rows:
+        found, called = found + hits, called + n
+        value = 2 * found / (called + ones) if goal == "f1" else (total - ones - called + 2 * found) / total
+        if found:
+            best = max(best, (value, at))
+    return best[1]
+
+
+def tweet_stack(spark: SparkSession, data_dir: str, n_max: int, c: float, goal: str, seed: int = 42,
+                folds: int = 5) -> tuple[DataFrame, dict[str, float]]:
     """Stacked tweet classifier: TF-IDF logistic model, then a second model on its
-    out-of-fold label, seven raw-text statistics and lexicon polarity."""
+    out-of-fold label, seven raw-text statistics and lexicon polarity.
+
+    Both models weigh the classes evenly, and out-of-fold scores set the threshold
+    for ``goal``.  A fifth of the labelled rows measures the second model before
+    it is fitted again on all of them.  Returns the test labels and the measures.
+    """
     t = load_table(spark, data_dir, "tweets")
     stats = text_stats(F.col("tweet"), DEFAULT_STOPWORDS)
     base = t.select("id", "split", "label", *[F.coalesce(v.cast("double"), F.lit(0.0)).alias(k)
@@ -323,10 +348,12 @@ def tweet_stack(spark: SparkSession, data_dir: str, n_max: int, c: float, seed:
     grams = stemmed.select("id", ngrams(word_runs(F.array_join("tokens", " "), 2), 1, n_max).alias("grams"))
     pol = corpus.lexicon_polarity(stemmed, "id", "tokens", lexicon_table(spark)).select("id", "polarity")
     df = base.join(grams, "id").join(pol, "id").withColumn("label", F.col("label").cast("double"))
-    df = df.withColumn("_hold", (F.col("split") == "train") & _holdout(df, ["id"], seed)).withColumn(
+    labelled = is_train() & F.col("label").isNotNull()
+    sizes = sampling.class_weights(df.filter(labelled), "label").select("label", "weight")
+    df = df.join(F.broadcast(sizes), "label", "left").withColumn("_hold", labelled & _holdout(df, ["id"], seed)).withColumn(
         "fold", F.floor(keyed_uniform(seed, "stack-fold", F.col("id")) * folds).cast("int")).cache()
-    fit_rows = df.filter(is_train() & F.col("label").isNotNull() & ~F.col("_hold"))
-    cv = CountVectorizer(inputCol="grams", outputCol="tf", minDF=1.0).fit(fit_rows)
+    fit_rows = df.filter(labelled)
+    cv = CountVectorizer(inputCol="grams", outputCol="tf", minDF=1.0, vocabSize=2**31 - 1).fit(fit_rows)
     idf_model = IDF(inputCol="tf", outputCol="tfidf_raw").fit(cv.transform(fit_rows))
     n = fit_rows.count()
     # Smoothed idf plus one, as common TF-IDF vectorisers use; Spark's idf is ln((n+1)/(df+1)).
@@ -335,40 +362,38 @@ def tweet_stack(spark: SparkSession, data_dir: str, n_max: int, c: float, seed:
     norm = Normalizer(inputCol="tfidf_raw", outputCol="features", p=2.0)
     vec = cut_lineage(norm.transform(scale.transform(cv.transform(df))).drop("tf", "tfidf_raw", "grams"))
 
-    def make():
-        return LogisticRegression(regParam=1.0 / (c * n), maxIter=100, standardization=False)
-
-    oof = []
-    for f in range(folds):
-        m = make().fit(vec.filter(is_train() & F.col("label").isNotNull() & ~F.col("_hold") & (F.col("fold") != f)))
-        oof.append(m.transform(vec.filter(is_train() & F.col("label").isNotNull() & ~F.col("_hold")
-                                          & (F.col("fold") == f))).select("id", F.col("prediction").alias("text_label")))
-    oof_df = oof[0]
-    for o in oof[1:]:
-        oof_df = oof_df.unionByName(o)
-    full = make().fit(vec.filter(is_train() & F.col("label").isNotNull() & ~F.col("_hold")))
-    rest = full.transform(vec.filter(F.col("_hold") | (F.col("split") == "test"))).select(
-        "id", F.col("prediction").alias("text_label"))
-    second = vec.select("id", "split", "label", "_hold", "polarity", *stats.keys()).join(
-        oof_df.unionByName(rest), "id")
+    text_model = LogisticRegression(regParam=1.0 / (c * n), maxIter=100, standardization=False, weightCol="weight")
+    parts = [text_model.fit(vec.filter(labelled & (F.col("fold") != f))).transform(vec.filter(labelled & (F.col("fold") == f)))
+             for f in range(folds)]
+    parts.append(text_model.fit(vec.filter(labelled)).transform(vec.filter(F.col("split") == "test")))
+    text_labels = reduce_rows(DataFrame.unionByName, [p.select("id", F.col("prediction").alias("text_label")) for p in parts])
+    second = vec.select("id", "split", "label", "weight", "_hold", "polarity", *stats.keys()).join(text_labels, "id")
     names = ["text_label", "polarity", *stats.keys()]
     s2 = cut_lineage(VectorAssembler(inputCols=names, outputCol="features").transform(second))
-    meta = LogisticRegression(maxIter=100).fit(s2.filter(is_train() & F.col("label").isNotNull() & ~F.col("_hold")))
-    hold = meta.transform(s2.filter(F.col("_hold") & F.col("label").isNotNull()))
-    log.info("tweet stack holdout: F1 %s accuracy %s", metrics.positive_f1(hold, "label", "prediction"),
-             metrics.accuracy(hold, "label", "prediction"))
-    return meta.transform(s2.filter(F.col("split") == "test")).select(
-        "id", F.col("prediction").cast("int").alias("label"))
+
+    def scored(model, rows):
+        return model.transform(rows).withColumn("score", vector_to_array("probability")[1])
+
+    stack = LogisticRegression(maxIter=100, weightCol="weight")
+    first = stack.fit(s2.filter(labelled & ~F.col("_hold")))
+    cut = best_threshold(scored(first, s2.filter(labelled & ~F.col("_hold"))), goal)
+    called = F.when(F.round("score", 2) >= cut, 1.0).otherwise(0.0)
+    hold = scored(first, s2.filter("_hold")).withColumn("prediction", called).cache()
+    measures = {"f1": metrics.positive_f1(hold, "label", "prediction"), "accuracy": metrics.accuracy(hold, "label", "prediction"),
+                "share": hold.agg(F.avg("label")).first()[0], "found": hold.filter("label = 1 and prediction = 1").count()}
+    log.info("tweet stack holdout: %s", measures)
+    final = scored(stack.fit(s2.filter(labelled)), s2.filter(F.col("split") == "test"))
+    return final.select("id", called.cast("int").alias("label")), measures
 
 
 def tweet_sentiment_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 label of each test tweet from 1-3-gram TF-IDF logistic regression (C=1), stacked."""
-    return tweet_stack(spark, data_dir, n_max=3, c=1.0)
+    return tweet_stack(spark, data_dir, n_max=3, c=1.0, goal="f1")[0]
 
 
 def hate_speech_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 label of each test tweet from unigram TF-IDF logistic regression (C=0.1), stacked."""
-    return tweet_stack(spark, data_dir, n_max=1, c=0.1)
+    return tweet_stack(spark, data_dir, n_max=1, c=0.1, goal="accuracy")[0]
 
 
 # ---------------------------------------------------------------- bank posts
@@ -382,7 +407,7 @@ def bank_post_sentiment(spark: SparkSession, data_dir: str, k: int = 250, seed:
     the truncated SVD of pruned, stemmed term counts of the cleaned text."""
     posts = load_table(spark, data_dir, "bank_posts")
     clean = posts.select("id", "split", bank_score_sum().alias("_s"),
-                         F.split(clean_cyrillic_text(F.col("text")), " ").alias("tokens"))
+                         F.split(clean_cyrillic_text(F.col("text"), StopWordsRemover.loadDefaultStopWords("russian")), " ").alias("tokens"))
     clean = clean.withColumn("tokens", F.filter("tokens", lambda w: w != F.lit("")))
     stemmed = corpus.stem_tokens(clean, "id", "tokens", "russian")
     counts = (stemmed.select("id", F.explode("tokens").alias("term")).filter(F.length("term") >= 3)
@@ -395,13 +420,17 @@ def bank_post_sentiment(spark: SparkSession, data_dir: str, k: int = 250, seed:
     n_feat = len(x.select("features").first()[0])
     lab = x.filter(is_train())
     lab = cut_lineage(lab.withColumn("_hold", _holdout(lab, ["id"], seed)))
-    balanced = cut_lineage(sampling.undersample(lab.filter(~F.col("_hold")), "label", "id", seed).select(
-        "features", "label"))
-    scorers = classify.fit_models(balanced, POST_MODELS, n_feat, 3)
+
+    def fitted(rows):
+        balanced = cut_lineage(sampling.undersample(rows, "label", "id", seed).select("features", "label"))
+        return classify.fit_models(balanced, POST_MODELS, n_feat, 3)
+
+    scorers = fitted(lab.filter(~F.col("_hold")))
     hold_votes = classify.vote(classify.long_predictions(
         scorers, lab.filter(F.col("_hold")).select("id", "features"), "id"), "id")
     f = metrics.f_measure(hold_votes.join(lab.select("id", "label"), "id"), "label", "prediction").first()
     log.info("bank posts holdout macro F1 %s", f["macro"])
+    scorers = fitted(lab)
     test_votes = classify.vote(classify.long_predictions(
         scorers, x.filter(F.col("split") == "test").select("id", "features"), "id"), "id")
     return test_votes.select("id", (F.col("prediction") - 1).cast("int").alias("label"))
