@@ -25,6 +25,7 @@ offensive word.  Without both labels, every score is the share of label 1.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -48,7 +49,7 @@ DECAY = 0.7
 PIECE = 32
 _PAIRS = [(a, b) for b in range(2, 5) for a in range(1, b)]  # places of a triple's second and third letter
 FLOOR = -1.5
-SPLIT = r"[\x20\x09-\x0D]+"
+NO_LETTERS = re.compile(r"[^\w\s]+|[\d_]+")
 
 
 def _triples(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -179,10 +180,16 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     chosen = rows.where(draw < F.when(F.col("label") == 1, SAMPLE / sizes[1]).otherwise(SAMPLE / sizes[0]))
     half = F.pmod(F.xxhash64("text", F.lit("half")), F.lit(2))
-    words = F.split(F.trim(F.regexp_replace(F.regexp_replace("text", r"[^\p{L}\x20\x09-\x0D]+", ""), SPLIT, " ")), " ")
-    pairs = (chosen.where(half == 0).select("label", F.array_distinct(F.arrays_zip(
-        words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))).alias("pairs"))
-        .select("label", F.inline("pairs")).where(F.length("word") > 2).distinct())
+
+    def in_context(batches):
+        for batch in batches:
+            found = set()
+            for text, label in zip(batch["text"], batch["label"]):
+                words = NO_LETTERS.sub("", text).split()
+                found.update((label, w, before) for before, w in zip(["", *words], words) if len(w) > 2)
+            yield pd.DataFrame(list(found), columns=["label", "word", "before"])
+
+    pairs = chosen.where(half == 0).mapInPandas(in_context, "label int, word string, before string").distinct()
     contexts = materialise(pairs.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")), "contexts")
     toxic, both, tested = contexts.agg(F.sum("toxic"), F.sum("n"), F.count_if(F.col("toxic") >= CONTEXTS)).first()
     if not toxic or toxic == both:
