@@ -3,8 +3,8 @@
 A sparse multinomial logistic regression on TF-IDF weights of 1- to 4-letter
 n-grams, trained with follow-the-regularised-leader and elastic-net penalties.
 Document frequencies cover all training texts.  The weights are fitted on a
-sample of at most about ``SAMPLE`` texts a language: ``SHARDS`` tasks each fit their
-share and the results are averaged.  A second sample sets the temperature that
+sample of at most about ``SAMPLE`` texts a language: ``SHARDS`` shares of it are fitted
+side by side and the results are averaged.  A second sample sets the temperature that
 makes the probabilities honest.
 
 Texts are lower-cased and anything but letters counts as a space.  A null text, or
@@ -157,19 +157,24 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     shared = labelled.sparkSession.sparkContext.broadcast(idf)
 
     def train(batches):
-        leader, n = Leader(len(languages), shared.value), 0
+        leaders: dict[int, Leader] = {}
+        sizes: dict[int, int] = {}
         for batch in batches:
-            for text, lang in zip(batch["text"], batch["lang"]):
-                leader.learn(text, number[lang])
-                n += 1
-        if n:
-            yield pd.DataFrame({"n": [n], "weights": [leader.weights().astype("f4").tobytes()]})
+            for text, lang, shard in zip(batch["text"], batch["lang"], batch["shard"]):
+                if shard not in leaders:
+                    leaders[shard], sizes[shard] = Leader(len(languages), shared.value), 0
+                leaders[shard].learn(text, number[lang])
+                sizes[shard] += 1
+        for shard, leader in leaders.items():
+            yield pd.DataFrame({"n": [sizes[shard]], "weights": [leader.weights().astype("f4").tobytes()]})
 
     # The draw's lower fifth calibrates, the next part trains; where rows are few, both take all they can.
     chosen = rows.where((draw >= F.least(calibration, F.lit(0.2))) & (draw < F.least(calibration, F.lit(0.2)) + share))
-    fitted = chosen.repartition(SHARDS, F.xxhash64("text")).mapInPandas(train, "n long, weights binary").collect()
+    # The text decides the shard, so there are never more weights to collect than SHARDS, whatever the partitions.
+    shard = F.pmod(F.xxhash64("text", F.lit("shard")), F.lit(SHARDS))
+    fitted = chosen.withColumn("shard", shard).repartition(SHARDS, "shard").mapInPandas(train, "n long, weights binary").collect()
     if not fitted:  # a handful of rows, all drawn for calibration
-        fitted = rows.repartition(1).mapInPandas(train, "n long, weights binary").collect()
+        fitted = rows.withColumn("shard", F.lit(0)).repartition(1).mapInPandas(train, "n long, weights binary").collect()
     total = sum(r["n"] for r in fitted)
     weights = sum(np.frombuffer(r["weights"], "f4").reshape(FEATURES + 1, -1) * (r["n"] / total) for r in fitted)
     model = LanguageModel(languages, (weights[:-1] * idf[:, None]).astype("f4"), weights[-1])
