@@ -68,7 +68,9 @@ def impute_random_donor(df: DataFrame, cols: Sequence[str], fit_on: DataFrame, k
         need = out.withColumn(
             "_pos",
             F.when(F.col(c).isNull(),
-                   F.floor(keyed_uniform(seed, f"donor:{c}", F.col(key)) * F.lit(n)).cast("long")),
+                   F.floor(keyed_uniform(seed, f"donor:{c}", F.col(key)) * F.lit(n)).cast("long"))
+            # Rows without a gap match no donor; their keys below 0 spread them over the join's partitions.
+            .otherwise(-1 - F.pmod(F.xxhash64(key), F.lit(1 << 40))),
         )
         out = need.join(numbered, "_pos", "left").withColumn(
             c, F.coalesce(F.col(c), F.col("_dv"))

@@ -21,8 +21,6 @@ from sparkwright.functions.draws import keyed_uniform
 
 # Rows per (group, bucket) window partition that the bucket count aims for.
 _ROWS_PER_BUCKET = 200_000
-# Offsets tables at most this many rows are broadcast to the ranking join.
-_BROADCAST_OFFSETS_ROWS = 2_000_000
 
 
 def _key_cols(keys: Sequence[str] | str) -> list[Column]:
@@ -60,11 +58,8 @@ def rank_by_draw(
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).drop("_c")
-    n_offsets = n_buckets * group_sizes.count()
-    if n_offsets <= _BROADCAST_OFFSETS_ROWS:
-        offsets = F.broadcast(offsets)
     ranked = work.join(offsets, on=[*group, "_b"], how="inner")
-    within = Window.partitionBy(*group, "_b").orderBy("_u")
+    within = Window.partitionBy(*group, "_b").orderBy("_u", F.xxhash64(*df.columns))  # equal draws: by content
     return ranked.withColumn(
         pos_col, (F.col("_off") + F.row_number().over(within) - 1).cast("long")
     ).drop("_u", "_b", "_off")

@@ -28,6 +28,7 @@ from sparkwright.operators.models import design_matrix
 from sparkwright.plans.tabular import CODER_AS_OF, bank_score_sum, is_train
 from sparkwright.plans.text import lexicon_table
 from sparkwright.session import cut_lineage, load_table
+from sparkwright.sources.files import submitted
 
 log = logging.getLogger(__name__)
 
@@ -145,8 +146,8 @@ def promotion_classifier(spark: SparkSession, data_dir: str, seed: int = 42) ->
     lab = lab.withColumn("_hold", _holdout(lab, ["employee_id"], seed))
     pos_share = lab.agg(F.avg("label")).first()[0] or 0.5
     w = (1 - pos_share) / max(pos_share, 1e-9)
-    tune = sampling.kfold_assign(lab.filter(~F.col("_hold")), "employee_id", 3, seed, label="label").withColumn(
-        "weight", F.when(F.col("label") == 1, F.lit(w)).otherwise(F.lit(1.0))).cache()
+    lab = lab.withColumn("weight", F.when(F.col("label") == 1, F.lit(w)).otherwise(F.lit(1.0)))
+    tune = sampling.kfold_assign(lab.filter(~F.col("_hold")), "employee_id", 3, seed, label="label").cache()
     n = tune.count()
     candidates = {
         "logistic_c1": lambda: LogisticRegression(weightCol="weight", regParam=1.0 / n, maxIter=100,
@@ -160,8 +161,9 @@ def promotion_classifier(spark: SparkSession, data_dir: str, seed: int = 42) ->
     model = candidates[best]().fit(tune)
     log.info("promotion: %s chosen, holdout F1 %s", best,
              metrics.positive_f1(model.transform(lab.filter(F.col("_hold"))), "label", "prediction"))
-    return model.transform(x.filter(F.col("split") == "test")).select(
-        "employee_id", F.col("prediction").cast("int").alias("is_promoted"))
+    final = candidates[best]().fit(lab)
+    return submitted(final.transform(x.filter(F.col("split") == "test")).select(
+        "employee_id", F.col("prediction").cast("int").alias("is_promoted")), "promotion")
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
