@@ -10,8 +10,9 @@ cloud access keys (``access``) and long runs of lower-case hexadecimal digits
   nested length exact;
 * ``openssh``: base64 data of an OpenSSH private key, whose length fields fit.
 
-Armour lines around a key aren't needed, and line breaks within base64 are
-skipped.  Spans count code points, with an exclusive end.  A null text counts as
+Armour lines around a key aren't needed.  Line breaks within base64 are skipped,
+also written ones (``\\n``) and the indentation after them.  A key's span ends with
+the key, as told by its lengths.  Spans count code points, with an exclusive end.  A null text counts as
 empty and has no spans; null and repeated ids keep their rows.
 """
 
@@ -35,8 +36,11 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: DER keys and OpenSSH keys begin with these characters in base64; line breaks may follow anywhere.
-BASE64 = re.compile(r"(?:M[A-Z]|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/\r\n]{40,}={0,2}")
+#: DER keys and OpenSSH keys begin with these characters in base64; line breaks, real or written, may follow anywhere.
+KEY_START = re.compile(r"M[A-Z]|b3BlbnNzaC1rZXkt")
+BREAK = re.compile(r"(?:[\r\n]|\\+[rn])[\x20\t]*")
+BASE64 = re.compile(rf"(?:{KEY_START.pattern})(?:[A-Za-z0-9+/]++|{BREAK.pattern})*+={{0,2}}")
+SHORTEST = 42
 HEX_DER = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{60,}")
 
 
@@ -84,18 +88,24 @@ def is_private_key(data: bytes) -> bool:
     return False
 
 
-def is_openssh_key(data: bytes) -> bool:
-    """Whether data is an OpenSSH private key: magic, then length-prefixed fields."""
+def openssh_size(data: bytes) -> int:
+    """The length of the OpenSSH private key that data begins with, or 0: magic, then length-prefixed fields."""
     magic = b"openssh-key-v1\0"
     at = len(magic)
     if not data.startswith(magic):
-        return False
+        return 0
     for _ in range(3):  # cipher, key derivation, its options
         n = int.from_bytes(data[at:at + 4])
         at += 4 + n
         if at + 4 > len(data):
-            return False
-    return int.from_bytes(data[at:at + 4]) >= 1
+            return 0
+    keys = int.from_bytes(data[at:at + 4])
+    at += 4
+    for _ in range(keys + 1 if keys else 0):  # public keys, then all private ones
+        if at + 4 > len(data):  # the text ends within the key
+            return len(data)
+        at += 4 + int.from_bytes(data[at:at + 4])
+    return min(at, len(data)) if keys else 0
 
 
 def _decoded(text: str) -> bytes:
@@ -116,18 +126,49 @@ def is_signed_token(token: str) -> bool:
     return all(isinstance(p, dict) for p in parts) and isinstance(parts[0].get("alg"), str)
 
 
-def _key_kind(data: bytes) -> str | None:
-    if is_openssh_key(data):
-        return "openssh"
-    return "der" if is_private_key(data) else None
-
-
-def _sized(data: bytes) -> bytes:
-    """DER data without what follows its outer item: base64 of a key may run on into other letters."""
-    if len(data) < 6 or data[0] != 0x30:
-        return data
-    more = data[1] & 0x7F if data[1] & 0x80 else 0
-    return data[:2 + more + (int.from_bytes(data[2:2 + more]) if more else data[1])] if more <= 4 else b""
+def _sized(data: bytes, at: int = 0) -> bytes:
+    """The outer DER item at a place of the data, without what follows: base64 of a key may run on into other letters."""
+    head = data[at:at + 6]
+    if len(head) < 6 or head[0] != 0x30:
+        return b""
+    more = head[1] & 0x7F if head[1] & 0x80 else 0
+    return data[at:at + 2 + more + (int.from_bytes(head[2:2 + more]) if more else head[1])] if more <= 4 else b""
+
+
+def _encoded_keys(run: str) -> list[tuple[str, int, int]]:
+    """The (kind, start, end) spans of all private keys within a run of base64 and line breaks."""
+    body = run.rstrip("=")
+    letters = BREAK.sub("", body)
+    # A key may begin at any letter, so up to four decodings differ.
+    shifted: dict[int, bytes] = {}
+    found, free = [], 0
+    for m in KEY_START.finditer(letters):
+        first, shift = m.start(), m.start() % 4
+        if first < free:
+            continue
+        if shift not in shifted:
+            rest = len(letters) - shift
+            shifted[shift] = _decoded(letters[shift:len(letters) - (rest % 4 == 1)])
+        at = first // 4 * 3
+        if m[0][0] == "M":
+            data = _sized(shifted[shift], at)
+            kind, size = "der", len(data) if is_private_key(data) else 0
+        else:
+            kind, size = "openssh", openssh_size(shifted[shift][at:])
+        if size:
+            free = first + (size * 4 + 2) // 3
+            end = len(run) if free >= len(letters) and len(run) > len(body) else _place(body, free - 1) + 1
+            found.append((kind, _place(body, first), end))
+    return found
+
+
+def _place(body: str, letter: int) -> int:
+    """Where a letter, counted without line breaks, stands in a run."""
+    for m in BREAK.finditer(body):
+        if m.start() > letter:
+            break
+        letter += len(m[0])
+    return letter
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -138,9 +179,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     if "eyJ" in text:
         spans += [("jwt", m.start(), m.end()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
     for m in BASE64.finditer(text):
-        data = _decoded(re.sub(r"[\r\n]", "", m[0]))
-        if kind := _key_kind(_sized(data)):
-            spans.append((kind, m.start(), m.end()))
+        if m.end() - m.start() >= SHORTEST:
+            spans += [(kind, m.start() + a, m.start() + b) for kind, a, b in _encoded_keys(m[0])]
     for m in HEX_DER.finditer(text):
         if is_private_key(_sized(bytes.fromhex(m[0][:len(m[0]) & ~1]))):
             spans.append(("der", m.start(), m.end()))
