@@ -4,7 +4,8 @@ A value is replaced by another valid value of its format, chosen by a keyed Feis
 permutation.  Equal values therefore get equal pseudonyms in all documents, different
 ones stay different, and only who has the key can undo it.  Found are:
 
-* payment card numbers (with a right check digit, which the pseudonym gets too);
+* payment card numbers (with a right check digit, which the pseudonym gets too), also
+  beside other numbers, like an expiry date or security code;
 * North American telephone numbers, in any usual notation;
 * social security numbers, as ``123-45-6789``;
 * international bank account numbers with right check digits;
@@ -18,6 +19,7 @@ Null texts stay null.  Rows with null or repeated ids are treated like any other
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from datetime import date, timedelta
 from functools import lru_cache
 from hashlib import blake2b
@@ -61,8 +63,6 @@ class Permuter:
 
     def _card(self, found: str) -> str:
         digits = re.sub(r"\D", "", found)
-        if not 13 <= len(digits) <= 19 or check_digit(digits[:-1]) != digits[-1]:
-            return found
         # The first digit tells the network, the last is the check digit.
         body = str(self.permute("card", int(digits[1:-1]), 10 ** (len(digits) - 2))).zfill(len(digits) - 2)
         return _poured(found, digits[0] + body + check_digit(digits[0] + body))
@@ -161,13 +161,51 @@ PATTERNS = {
     "date": r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\1[0-9]{4})(?![./-]?[0-9])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9])",
     "phone": r"(?<![0-9+])(?:\+?1[-. ]?)?(?:\([0-9]{3}\)\x20?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?![0-9])",
-    "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
+    "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,}+",
 }
 _NUMBERS = [(kind, re.compile(p)) for kind, p in PATTERNS.items()]
+_AS_PRINTED = re.compile(r"[2-6][0-9]{12,18}|[2-6][0-9]{3}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{3})?|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}")
 _EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DIGITS = re.compile(r"[0-9][0-9 ().+A-Z/-]{5}")
 
 
+def _spans(kind: str, pattern: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
+    """Where values of a kind may stand, the likelier ones first where they overlap."""
+    for m in pattern.finditer(text):
+        if kind == "card":
+            yield from ((m.start() + a, m.start() + b) for a, b in _cards(m[0]))
+        else:
+            yield m.span()
+
+
+def _cards(run: str) -> list[tuple[int, int]]:
+    """All readings of numbers in a row as a valid card number: those grouped as on cards first, then from the left, the longest first.
+
+    A reading begins and ends with a number.  Shorter ones than the longest have no
+    number below three digits, or rows of small numbers would be full of cards.
+    """
+    groups = [m.span() for m in re.finditer("[0-9]+", run)]
+    found = []
+    after = 0  # the first number behind the last of the longest readings, which follow each other
+    for i, (start, _) in enumerate(groups):
+        digits, small, readings = "", False, []
+        for j, (a, end) in enumerate(groups[i:i + 19], i + 1):
+            digits += run[a:end]
+            small |= end - a < 3
+            if len(digits) > 19:
+                break
+            if len(digits) >= 13:
+                readings.append((j, end, digits, small))
+        longest = i == after
+        if longest:
+            after = readings[-1][0] if readings else i + 1
+        for _, end, digits, small in reversed(readings):
+            if (longest or not small) and check_digit(digits[:-1]) == digits[-1]:
+                found.append((start, end))
+            longest = False
+    return sorted(found, key=lambda span: not _AS_PRINTED.fullmatch(run, *span))
+
+
 def pseudonymised(text: str, permuter: Permuter) -> tuple[str, int]:
     """The text with pseudonyms, and how many values were replaced.  Where formats overlap, the first kind counts."""
     taken: list[tuple[int, int, str]] = []
@@ -175,11 +213,11 @@ def pseudonymised(text: str, permuter: Permuter) -> tuple[str, int]:
     if _DIGITS.search(text):
         found += _NUMBERS
     for kind, pattern in found:
-        for m in pattern.finditer(text):
-            if all(m.end() <= a or m.start() >= b for a, b, _ in taken):
-                new = permuter.replace(kind, m[0])
-                if new != m[0]:
-                    taken.append((m.start(), m.end(), new))
+        for start, end in _spans(kind, pattern, text):
+            if all(end <= a or start >= b for a, b, _ in taken):
+                new = permuter.replace(kind, text[start:end])
+                if new != text[start:end]:
+                    taken.append((start, end, new))
     out, at = [], 0
     for a, b, new in sorted(taken):
         out += [text[at:a], new]
