@@ -71,7 +71,11 @@ class Permuter:
         digits = re.sub(r"\D", "", found)
         code, own = digits[:-10], digits[-10:]
         if own[0] < "2" or own[3] < "2":
-            return found
+            # No such number is given out, but it may be a mistyped one.  Its pseudonym is of the same sort.
+            while True:
+                own = f"{self.permute('unassigned phone', int(own), 10 ** 10):010d}"
+                if own[0] < "2" or own[3] < "2":
+                    return _poured(found, code + own)
         # Area and exchange codes begin with 2 to 9.
         number = (int(own[0]) - 2) * 10 ** 9 + int(own[1:3]) * 10 ** 7 + (int(own[3]) - 2) * 10 ** 6 + int(own[4:])
         compact = (number // 10 ** 7) * 8 * 10 ** 6 + number % 10 ** 7
