@@ -24,8 +24,14 @@ LEAST_CERTAIN = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in no language that can be told: null, without letters, or too uncertain."""
-    found = language(fit_languages(docs), F.col("text"), spark)
+    """Drop texts in no language that can be told: null, without letters, or too uncertain.
+
+    If no text's language is known, there is nothing to tell them by, and all texts with letters stay.
+    """
+    model = fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language(model, F.col("text"), spark)
     return docs.withColumn("_found", found).where(
         (F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= LEAST_CERTAIN)).select(*docs.columns)
 
