@@ -4,7 +4,7 @@ A sparse multinomial logistic regression on TF-IDF weights of 1- to 4-letter
 n-grams, trained with follow-the-regularised-leader and elastic-net penalties.
 Document frequencies cover all training texts.  The weights are fitted on a
 sample of at most about ``SAMPLE`` texts a language: ``SHARDS`` shares of it are fitted
-side by side and the results are averaged.  A second sample sets the temperature that
+side by side and the results are averaged.  Copies of a text count once in it.  A second sample sets the temperature that
 makes the probabilities honest.
 
 Texts are lower-cased and anything but letters counts as a space.  A null text, or
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm.tables import documents, slices
+from sparkwright.llm.tables import different_texts, documents, slices
 from sparkwright.session import ship_package
 
 FEATURES = 1 << 17
@@ -142,7 +142,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     ship_package(labelled.sparkSession)
     rows = labelled.select(F.lower(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where(
         F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = different_texts(rows, "lang")
     if not sizes:
         return None
     languages = sorted(sizes)
@@ -169,17 +169,17 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
             yield pd.DataFrame({"n": [sizes[shard]], "weights": [leader.weights().astype("f4").tobytes()]})
 
     # The draw's lower fifth calibrates, the next part trains; where rows are few, both take all they can.
-    chosen = rows.where((draw >= F.least(calibration, F.lit(0.2))) & (draw < F.least(calibration, F.lit(0.2)) + share))
+    chosen = rows.where((draw >= F.least(calibration, F.lit(0.2))) & (draw < F.least(calibration, F.lit(0.2)) + share)).distinct()
     # The text decides the shard, so there are never more weights to collect than SHARDS, whatever the partitions.
     shard = F.pmod(F.xxhash64("text", F.lit("shard")), F.lit(SHARDS))
     fitted = chosen.withColumn("shard", shard).repartition(SHARDS, "shard").mapInPandas(train, "n long, weights binary").collect()
     if not fitted:  # a handful of rows, all drawn for calibration
-        fitted = rows.withColumn("shard", F.lit(0)).repartition(1).mapInPandas(train, "n long, weights binary").collect()
+        fitted = rows.distinct().withColumn("shard", F.lit(0)).repartition(1).mapInPandas(train, "n long, weights binary").collect()
     total = sum(r["n"] for r in fitted)
     weights = sum(np.frombuffer(r["weights"], "f4").reshape(FEATURES + 1, -1) * (r["n"] / total) for r in fitted)
     model = LanguageModel(languages, (weights[:-1] * idf[:, None]).astype("f4"), weights[-1])
 
-    held = rows.where(draw < F.least(calibration, F.lit(0.2)))
+    held = rows.where(draw < F.least(calibration, F.lit(0.2))).distinct()
     sent = labelled.sparkSession.sparkContext.broadcast(model)
 
     def logits(batches):

@@ -47,6 +47,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20)
             yield batch.slice(first)
 
 
+def different_texts(rows: DataFrame, label: str) -> dict:
+    """How many different texts each label has."""
+    return {r[0]: r[1] for r in rows.select(label, F.xxhash64("text").alias("text")).distinct().groupBy(label).count().collect()}
+
+
 #: Rows of (key, value) that may be sent to every task.
 SENT_ROWS = 1_000_000
 

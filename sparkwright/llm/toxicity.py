@@ -33,7 +33,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm.tables import documents, materialise, with_labels
+from sparkwright.llm.tables import different_texts, documents, materialise, with_labels
 from sparkwright.session import load_table, ship_package
 
 #: Labelled texts of each label to learn from.
@@ -170,15 +170,15 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel | float:
-    """Learn from all rows with a text and a label of 0 or 1; the share of label 1 if there aren't both."""
+    """Learn from all rows with a text and a label of 0 or 1, copies counting once; the share of label 1 if there aren't both."""
     ship_package(labelled.sparkSession)
     rows = labelled.select(F.lower(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where(
         F.col("text").isNotNull() & F.col("label").isin(0, 1))
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    sizes = different_texts(rows, "label")
     if len(sizes) < 2:
         return float(sizes.get(1, 0) > 0)
     draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    chosen = rows.where(draw < F.when(F.col("label") == 1, SAMPLE / sizes[1]).otherwise(SAMPLE / sizes[0]))
+    chosen = rows.where(draw < F.when(F.col("label") == 1, SAMPLE / sizes[1]).otherwise(SAMPLE / sizes[0])).distinct()
     half = F.pmod(F.xxhash64("text", F.lit("half")), F.lit(2))
 
     def in_context(batches):
