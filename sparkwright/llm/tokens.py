@@ -73,13 +73,21 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # Tokens such as an end mark are found before words are, also within them.
+        added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile(f"({'|'.join(sorted(added, key=len, reverse=True))})") if added else None
         self.wide = tokenizer.get_vocab_size() > 1 << 16
         self._words = _Words(tokenizer)
         self.whole = self._words.whole
 
     def encode(self, text: str) -> bytes:
         """The text's ids as the bytes of unsigned 32-bit little-endian numbers."""
+        if self._added and self._added.search(text):
+            # Every other piece is such a token.
+            return b"".join(self.whole(piece) if i % 2 else self._words_of(piece) for i, piece in enumerate(self._added.split(text)) if piece)
+        return self._words_of(text)
+
+    def _words_of(self, text: str) -> bytes:
         if len(text) <= PART_CHARS:
             return self._part(text)
         parts, at = [], 0

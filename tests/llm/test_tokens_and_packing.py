@@ -15,9 +15,7 @@ from sparkwright.llm.token_store import read_documents, write_tokens
 
 @cache
 def _tokenizer(path):
-    whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
-    return whole
+    return Tokenizer.from_file(path)
 
 
 def _plain_ids(path, text):
