@@ -119,7 +119,10 @@ class Permuter:
                 continue
             if not 0 <= day < DAYS:
                 return found
-            new = FIRST_DAY + timedelta(self.permute("date", day, DAYS))
+            # Days after the 12th stay so: either order of day and month can then be told from the other.
+            late = int(d) > 12
+            days, places = _days(late)
+            new = FIRST_DAY + timedelta(days[self.permute(f"date {late}", places[day], len(days))])
             parts = [f"{new.year:04d}", f"{new.month:02d}", f"{new.day:02d}"]
             if not year_first:
                 parts = [parts[1], parts[2], parts[0]] if american else parts[::-1]
@@ -143,6 +146,13 @@ class Permuter:
         return "".join(reversed(out)) + "@" + domain
 
 
+@lru_cache(maxsize=2)
+def _days(late: bool) -> tuple[list[int], dict[int, int]]:
+    """All days of months after the 12th, or up to it, as numbers, and their places in this list."""
+    days = [n for n in range(DAYS) if ((FIRST_DAY + timedelta(n)).day > 12) == late]
+    return days, {day: place for place, day in enumerate(days)}
+
+
 def check_digit(digits: str) -> str:
     """Luhn's check digit for the digits before it."""
     total = sum(sum(divmod(2 * int(d), 10)) if i % 2 == 0 else int(d) for i, d in enumerate(reversed(digits)))
