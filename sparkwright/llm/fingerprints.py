@@ -3,7 +3,8 @@
 Each pair of neighbouring words votes with its hash: for every bit, its weight (its
 length in characters) counts for 1 or against it.  The 64-bit fingerprint has the
 bits with a majority.  Votes for bits ``i`` and ``i + 32`` are added up in the two
-halves of one long, so a document needs 32 sums.
+halves of one long, so a document needs 32 sums; a text's weights add up to less than
+2^32, as it has at most 2^31 bytes.
 
 To find all fingerprints within ``radius`` bits, they are cut into ``radius + 3``
 blocks.  Close ones agree in at least three blocks, so a table for every choice of
@@ -22,8 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOW = (1 << 32) - 1
-#: A pair's weight is its length up to this.
-HEAVIEST = 32
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -40,7 +39,7 @@ def fingerprint(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
              # The last word has no neighbour; it only counts where it is the only one.
              .where(F.col("_p.b").isNotNull() | (F.col("_n") < 2))
              .select(key, F.xxhash64("_p.a", "_p.b").alias("_h"),
-                     F.least(F.coalesce(F.length("_p.a"), F.lit(0)) + F.coalesce(F.length("_p.b"), F.lit(0)), F.lit(HEAVIEST)).cast("long").alias("_v")))
+                     (F.coalesce(F.length("_p.a"), F.lit(0)) + F.coalesce(F.length("_p.b"), F.lit(0))).cast("long").alias("_v")))
     sums = [F.sum(F.shiftrightunsigned("_h", i).bitwiseAND(F.lit((1 << 32) + 1)) * F.col("_v")).alias(f"_s{i}") for i in range(32)]
     votes = pairs.groupBy(key).agg(F.sum("_v").alias("_all"), *sums)
     bits = F.lit(0).cast("long")
