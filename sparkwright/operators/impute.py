@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions.draws import keyed_normal, keyed_uniform
 from sparkwright.operators.linear import OlsFit, ols_fit
+from sparkwright.operators.quantiles import exact_quantiles
 from sparkwright.operators.sampling import rank_by_draw
 
 
@@ -24,10 +25,7 @@ def impute_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
 
 def fit_median_mode(fit_on: DataFrame, numeric: Sequence[str], strings: Sequence[str]) -> dict:
     """Exact medians (midpoint for even counts) and modes (ties to smallest)."""
-    out: dict = {}
-    if numeric:
-        row = fit_on.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in numeric]).first()
-        out.update({c: row[c] for c in numeric})
+    out: dict = {c: median for c, (median,) in exact_quantiles(fit_on, {c: F.col(c) for c in numeric}, [0.5]).items()}
     for c in strings:
         counts = fit_on.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n"))
         top = counts.agg(F.max("n")).first()[0]

@@ -13,7 +13,8 @@ from sparkwright.functions.numeric import log_normalize
 from sparkwright.operators import metrics
 from sparkwright.operators.encode import fit_standardizer, standardize_columns
 from sparkwright.operators.linear import coefficient_table, ols_fit
-from sparkwright.operators.models import gaussian_nb, gaussian_nb_scores, knn_vote as knn
+from sparkwright.operators.models import gaussian_nb, gaussian_nb_scores
+from sparkwright.operators.neighbours import knn_vote as knn
 from sparkwright.plans.tabular import BANKS, is_train
 from sparkwright.session import load_table
 

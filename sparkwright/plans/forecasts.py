@@ -1,30 +1,28 @@
-"""Forecasting and regression jobs: hourly counts, store sales, purchases,
-question upvotes and park footfall.
+"""Hourly counts: a forecast for the test hours, and how far off earlier forecasts would have been.
 
-Each job prepares features with the library's operators, fits on train rows
-with Spark ML (training data stays on the executors; the driver holds only
-the fitted coefficients) and returns one prediction per test row.
+Counts follow a Poisson model with calendar effects and a level for each counter
+(``operators.counts``), so the number of counters has no limit.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.functions import dates
-from sparkwright.operators.encode import fitted_levels
-from sparkwright.operators.models import design_matrix
-from sparkwright.session import load_table
+from sparkwright.operators.counts import CountModel, fit_counts
+from sparkwright.session import load_table, side_by_side
+
+CALENDAR = ["year", "month", "day", "weekday", "hour"]
+#: Known months from which the backtest forecasts.
+ORIGINS = 6
+
 
 def is_train():
     """Rows of the train split."""
     return F.col("split") == "train"
 
 
-CALENDAR = ["year", "month", "day", "weekday", "hour"]
-
-
 def hourly_count_features(h: DataFrame) -> DataFrame:
     """Parse the day-first datetime and add calendar parts."""
     h = h.withColumn("ts", dates.parse_day_first_timestamp(F.col("datetime")))
@@ -32,21 +30,15 @@ def hourly_count_features(h: DataFrame) -> DataFrame:
     return h.withColumns({c: parts[c] for c in CALENDAR})
 
 
-def fit_count_model(train: DataFrame, levels: dict, max_iter: int = 25):
-    """Poisson log-link model on one-hot calendar parts and counter (first level dropped)."""
-    x, _ = design_matrix(train, levels, keep=["count"])
-    glm = GeneralizedLinearRegression(family="poisson", link="log", labelCol="count",
-                                      maxIter=max_iter, regParam=1e-8, tol=1e-8)
-    return glm.fit(x)
+def fit_hourly(train: DataFrame) -> CountModel | None:
+    """Fit the count model; a year after the last known one is taken to be like that."""
+    return fit_counts(train, "count", "counter_id", CALENDAR, ordered=["year"])
 
 
-def predict_counts(model, rows: DataFrame, levels: dict, key: str = "id") -> DataFrame:
-    """Predicted mean counts, rounded half to even and floored at 0; null when unparsable."""
-    ok = rows.filter(F.col("ts").isNotNull())
-    x, _ = design_matrix(ok, levels, keep=[key])
-    pred = model.transform(x).select(
-        key, F.greatest(F.bround(F.col("prediction"), 0), F.lit(0.0)).cast("long").alias("count"))
-    return rows.select(key).join(pred, key, "left")
+def forecast(model: CountModel, rows: DataFrame) -> DataFrame:
+    """Add ``forecast``, the mean count rounded half to even; null where the time can't be parsed."""
+    whole = F.greatest(F.bround("_mean", 0), F.lit(0.0)).cast("long")
+    return model.mean(rows, "counter_id", "_mean").withColumn("forecast", F.when(F.col("ts").isNotNull(), whole)).drop("_mean")
 
 
 def hourly_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +48,34 @@ def hourly_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     returned with a null count.
     """
     h = hourly_count_features(load_table(spark, data_dir, "hourly_counts"))
-    train = h.filter(is_train() & F.col("count").isNotNull() & F.col("ts").isNotNull()).cache()
-    if train.isEmpty():
-        train.unpersist()
-        return h.filter(F.col("split") == "test").select("id", F.lit(None).cast("long").alias("count"))
-    levels = {c: fitted_levels(train, c) for c in [*CALENDAR, "counter_id"]}
-    model = fit_count_model(train, levels)
-    out = predict_counts(model, h.filter(F.col("split") == "test"), levels)
-    train.unpersist()
-    return out
+    test, model = h.filter(F.col("split") == "test"), fit_hourly(h.filter(is_train()))
+    if model is None:
+        return test.select("id", F.lit(None).cast("long").alias("count"))
+    return forecast(model, test).select("id", F.col("forecast").alias("count"))
+
 
+def hourly_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of forecasts made at the start of each of the last six known months, by month and counter.
+
+    ``baseline_mae`` is the error of forecasting each counter's mean count so far.  Counters
+    without earlier counts are left out.
+    """
+    known = hourly_count_features(load_table(spark, data_dir, "hourly_counts").filter(is_train()))
+    known = known.where(F.col("ts").isNotNull() & F.col("count").isNotNull()).withColumn("at", F.date_format("ts", "yyyy-MM")).persist()
+    origins = sorted(r["at"] for r in known.select("at").distinct().collect())[-ORIGINS:]
+
+    def errors(origin: str) -> DataFrame | None:
+        before = known.where(F.col("at") < origin)
+        model = fit_hourly(before)
+        if model is None:
+            return None
+        usual = before.groupBy("counter_id").agg(F.avg("count").alias("usual"))
+        later = forecast(model, known.where(F.col("at") >= origin).join(usual, "counter_id"))
+        off = lambda c: F.avg(F.abs(F.col("count") - F.col(c)))
+        return later.groupBy(F.lit(origin).alias("origin"), F.col("at").alias("month"), "counter_id").agg(
+            F.count("*").alias("n"), F.avg("count").alias("mean_count"), off("forecast").alias("mae"), off("usual").alias("baseline_mae"))
+
+    result = spark.createDataFrame([], "origin string, month string, counter_id long, n long, mean_count double, mae double, baseline_mae double")
+    for found in side_by_side(spark, [lambda origin=origin: errors(origin) for origin in origins], ORIGINS):
+        result = result if found is None else result.unionByName(found)
+    return result

@@ -5,9 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
@@ -60,6 +66,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
+    """Run jobs that don't need each other at the same time; returns their results in order.
+
+    A small fit leaves most of a cluster idle between its stages.  Submitting several from
+    threads of the driver fills these gaps.  A job that fails ends the whole call.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        return [running.result() for running in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]]
+
+
 _shipped: set[tuple[str, str]] = set()
 
 

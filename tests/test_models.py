@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkwright.operators import linear, metrics, models, penalized
+from sparkwright.operators import linear, metrics, neighbours, penalized
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +75,7 @@ def test_knn_matches_brute_force(spark):
                                   "id long, label int, f1 double, f2 double")
     test = spark.createDataFrame([(1000 + i, float(a), float(b)) for i, (a, b) in enumerate(te)],
                                  "id long, f1 double, f2 double")
-    got = {r["id"]: r["label"] for r in models.knn_vote(train, test, "id", "label", ["f1", "f2"], k=3).collect()}
+    got = {r["id"]: r["label"] for r in neighbours.knn_vote(train, test, "id", "label", ["f1", "f2"], k=3).collect()}
     for i, q in enumerate(te):
         d = ((tr - q) ** 2).sum(axis=1)
         order = sorted(range(300), key=lambda j: (d[j], j))[:3]
