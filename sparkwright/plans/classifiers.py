@@ -9,6 +9,7 @@ and returns one label per test row.  Reported metrics are logged.
 from __future__ import annotations
 
 import logging
+from functools import partial
 from functools import reduce as reduce_rows
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -27,7 +28,7 @@ from sparkwright.operators import classify, corpus, encode, impute, metrics, red
 from sparkwright.operators.models import design_matrix
 from sparkwright.plans.tabular import CODER_AS_OF, bank_score_sum, is_train
 from sparkwright.plans.text import lexicon_table
-from sparkwright.session import cut_lineage, load_table
+from sparkwright.session import cut_lineage, load_table, side_by_side
 from sparkwright.sources.files import submitted
 
 log = logging.getLogger(__name__)
@@ -110,13 +111,14 @@ def employee_design(spark: SparkSession, data_dir: str) -> DataFrame:
     return x.withColumn("label", F.col("is_promoted").cast("double"))
 
 
-def _cv_f1(rows: DataFrame, make, folds: int = 3) -> float:
-    scores = []
-    for f in range(folds):
-        model = make().fit(rows.filter(F.col("fold") != f))
-        pred = model.transform(rows.filter(F.col("fold") == f))
-        scores.append(metrics.positive_f1(pred, "label", "prediction"))
-    return sum(scores) / len(scores)
+def _cv_f1(rows: DataFrame, candidates: dict, folds: int = 3) -> dict:
+    """Mean F1 of each candidate over the folds; all fits run side by side."""
+    def score(make, fold: int) -> float:
+        model = make().fit(rows.filter(F.col("fold") != fold))
+        return metrics.positive_f1(model.transform(rows.filter(F.col("fold") == fold)), "label", "prediction")
+
+    scores = side_by_side(rows.sparkSession, [partial(score, make, fold) for make in candidates.values() for fold in range(folds)], 8)
+    return {name: sum(scores[i * folds:(i + 1) * folds]) / folds for i, name in enumerate(candidates)}
 
 
 def grid_search(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -125,17 +127,15 @@ def grid_search(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame
     x = x.withColumn("_hold", _holdout(x, ["employee_id"], seed))
     tune = sampling.kfold_assign(x.filter(~F.col("_hold")), "employee_id", 3, seed, label="label").cache()
     n = tune.count()
-    rows = []
-    for c in (0.01, 0.1, 1.0, 10.0):
-        def make(c=c):
-            return LogisticRegression(regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
-                                      maxIter=100)
-        rows.append((c, _cv_f1(tune, make)))
-    best = max(rows, key=lambda r: (r[1], -r[0]))[0]
-    model = LogisticRegression(regParam=1.0 / (best * n), standardization=False, maxIter=100).fit(tune)
-    hold_f1 = metrics.positive_f1(model.transform(x.filter(F.col("_hold"))), "label", "prediction")
+
+    def model(c: float, rows: int) -> LogisticRegression:
+        return LogisticRegression(regParam=1.0 / (c * rows), elasticNetParam=0.0, standardization=False, maxIter=100)
+
+    scores = _cv_f1(tune, {c: partial(model, c, n) for c in (0.01, 0.1, 1.0, 10.0)})
+    best = max(scores, key=lambda c: (scores[c], -c))
+    hold_f1 = metrics.positive_f1(model(best, n).fit(tune).transform(x.filter(F.col("_hold"))), "label", "prediction")
     return spark.createDataFrame(
-        [(c, f, c == best, hold_f1 if c == best else None) for c, f in rows],
+        [(c, f, c == best, hold_f1 if c == best else None) for c, f in scores.items()],
         "c double, cv_f1 double, best boolean, holdout_f1 double")
 
 
@@ -156,7 +156,7 @@ def promotion_classifier(spark: SparkSession, data_dir: str, seed: int = 42) ->
                                                    standardization=False),
         "boosted": lambda: GBTClassifier(weightCol="weight", maxIter=20, maxDepth=4, seed=seed),
     }
-    scores = {name: _cv_f1(tune, make) for name, make in candidates.items()}
+    scores = _cv_f1(tune, candidates)
     best = max(scores, key=lambda k: (scores[k], k))
     model = candidates[best]().fit(tune)
     log.info("promotion: %s chosen, holdout F1 %s", best,
@@ -277,34 +277,30 @@ def loan_approval_ensemble(spark: SparkSession, data_dir: str, rounds: int = 10,
                            seed: int = 42, min_votes: int | None = None) -> DataFrame:
     """Approve a test loan when enough of 10 rounds x 7 models vote yes.
 
-    Each round redoes the random imputation, draws floor(0.8 N) train rows
+    Rounds and their fits run side by side.  Each round redoes the random imputation, draws floor(0.8 N) train rows
     without replacement (keyed ranks) and fits seven models.  The default
     threshold is a strict majority of the votes actually cast.
     """
     loans = load_table(spark, data_dir, "loan_applications")
     train = loans.filter(is_train())
-    all_preds = []
-    for r in range(rounds):
+
+    def votes(r: int) -> DataFrame:
         feats, names = loan_features(loans, train, seed + r, study=True)
         x = cut_lineage(_assembled(feats, names))
         lab = x.filter(is_train() & F.col("label").isNotNull())
-        n = lab.count()
-        take = int(fraction * n)
+        take = int(fraction * lab.count())
         ranked = sampling.rank_by_draw(lab, keyed_uniform(seed + r, "round", F.col("loan_id")), pos_col="_p")
         sub = cut_lineage(ranked.filter(F.col("_p") < take).select("features", "label"))
         scorers = classify.fit_models(sub, ENSEMBLE_MODELS, len(names), 2)
-        preds = classify.long_predictions(scorers, x.filter(F.col("split") == "test").select("loan_id", "features"),
-                                          "loan_id")
-        all_preds.append(preds.withColumn("round", F.lit(r)))
-    preds = all_preds[0]
-    for p in all_preds[1:]:
-        preds = preds.unionByName(p)
+        return classify.long_predictions(scorers, x.filter(F.col("split") == "test").select("loan_id", "features"), "loan_id")
+
+    preds = reduce_rows(DataFrame.unionByName, side_by_side(spark, [partial(votes, r) for r in range(rounds)], 5))
     tally = preds.groupBy("loan_id").agg(
         F.sum(F.when(F.col("prediction") == 1.0, 1).otherwise(0)).cast("int").alias("yes_votes"),
         F.count(F.lit(1)).cast("int").alias("votes"))
     need = F.lit(min_votes) if min_votes is not None else F.floor(F.col("votes") / 2) + 1
-    return tally.select("loan_id", F.when(F.col("yes_votes") >= need, "Y").otherwise("N").alias("loan_status"),
-                        "yes_votes", "votes")
+    return submitted(tally.select("loan_id", F.when(F.col("yes_votes") >= need, "Y").otherwise("N").alias("loan_status"),
+                                  "yes_votes", "votes"), "loan-approval")
 
 
 # -------------------------------------------------------------------- tweets
@@ -365,9 +361,9 @@ def tweet_stack(spark: SparkSession, data_dir: str, n_max: int, c: float, goal:
     vec = cut_lineage(norm.transform(scale.transform(cv.transform(df))).drop("tf", "tfidf_raw", "grams"))
 
     text_model = LogisticRegression(regParam=1.0 / (c * n), maxIter=100, standardization=False, weightCol="weight")
-    parts = [text_model.fit(vec.filter(labelled & (F.col("fold") != f))).transform(vec.filter(labelled & (F.col("fold") == f)))
-             for f in range(folds)]
-    parts.append(text_model.fit(vec.filter(labelled)).transform(vec.filter(F.col("split") == "test")))
+    # Each fold is scored by a model of the others, and the test rows by one of all folds.
+    scored_by = [(F.col("fold") != f, labelled & (F.col("fold") == f)) for f in range(folds)] + [(F.lit(True), F.col("split") == "test")]
+    parts = side_by_side(spark, [lambda own=own, rows=rows: text_model.fit(vec.filter(labelled & own)).transform(vec.filter(rows)) for own, rows in scored_by], len(scored_by))
     text_labels = reduce_rows(DataFrame.unionByName, [p.select("id", F.col("prediction").alias("text_label")) for p in parts])
     second = vec.select("id", "split", "label", "weight", "_hold", "polarity", *stats.keys()).join(text_labels, "id")
     names = ["text_label", "polarity", *stats.keys()]
@@ -385,7 +381,7 @@ def tweet_stack(spark: SparkSession, data_dir: str, n_max: int, c: float, goal:
                 "share": hold.agg(F.avg("label")).first()[0], "found": hold.filter("label = 1 and prediction = 1").count()}
     log.info("tweet stack holdout: %s", measures)
     final = scored(stack.fit(s2.filter(labelled)), s2.filter(F.col("split") == "test"))
-    return final.select("id", called.cast("int").alias("label")), measures
+    return submitted(final.select("id", called.cast("int").alias("label")), "tweets"), measures
 
 
 def tweet_sentiment_stack(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import importlib
 import os
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -77,6 +80,7 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once:
 
 
 _shipped: set[tuple[str, str]] = set()
+_shipping = threading.Lock()
 
 
 def ship_package(spark: SparkSession, package: str = "sparkwright") -> None:
@@ -87,31 +91,29 @@ def ship_package(spark: SparkSession, package: str = "sparkwright") -> None:
     ``--py-files``; when the workers cannot see it, this zips the package
     once per session into the shared folder and adds it with ``addPyFile``.
     """
-    import importlib
-    import zipfile
-
-    sc = spark.sparkContext
-    tag = (sc.applicationId, package)
-    if tag in _shipped:
-        return
-    mod = importlib.import_module(package)
-    root = os.path.dirname(os.path.abspath(mod.__file__))
-    base = os.path.dirname(root)
-    # The archive only has to exist on this (driver) machine: addPyFile
-    # serves it to the executors.
-    target = local_path(fresh_dir(spark, "pyfiles")) or tempfile.mkdtemp(prefix="sparkwright-pyfiles-")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, f"{package.replace('.', '_')}.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for folder, _, files in os.walk(root):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(folder, f)
-                    zf.write(full, os.path.relpath(full, base))
-        parts = package.split(".")
-        for i in range(1, len(parts)):
-            init = os.path.join(base, *parts[:i], "__init__.py")
-            if os.path.exists(init):
-                zf.write(init, os.path.relpath(init, base))
-    sc.addPyFile(archive)
-    _shipped.add(tag)
+    with _shipping:
+        sc = spark.sparkContext
+        tag = (sc.applicationId, package)
+        if tag in _shipped:
+            return
+        mod = importlib.import_module(package)
+        root = os.path.dirname(os.path.abspath(mod.__file__))
+        base = os.path.dirname(root)
+        # The archive only has to exist on this (driver) machine: addPyFile
+        # serves it to the executors.
+        target = local_path(fresh_dir(spark, "pyfiles")) or tempfile.mkdtemp(prefix="sparkwright-pyfiles-")
+        os.makedirs(target, exist_ok=True)
+        archive = os.path.join(target, f"{package.replace('.', '_')}.zip")
+        with zipfile.ZipFile(archive, "w") as zf:
+            for folder, _, files in os.walk(root):
+                for f in files:
+                    if f.endswith(".py") or f.endswith(".sql"):
+                        full = os.path.join(folder, f)
+                        zf.write(full, os.path.relpath(full, base))
+            parts = package.split(".")
+            for i in range(1, len(parts)):
+                init = os.path.join(base, *parts[:i], "__init__.py")
+                if os.path.exists(init):
+                    zf.write(init, os.path.relpath(init, base))
+        sc.addPyFile(archive)
+        _shipped.add(tag)
