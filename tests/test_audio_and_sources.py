@@ -202,3 +202,26 @@ def test_stream_equals_batch_and_restarts_without_repeats(spark, scratch):
     exp = sorted(map(tuple, first.unionByName(second).select("id", *[v.alias(k) for k, v in stats.items()])
                      .collect()))
     assert got == exp
+
+
+def test_one_xml_file_is_read_by_several_tasks(spark, scratch):
+    records = "".join(f"<post><id>{i}</id><text>made up \U0001F600 {'x' * 50}</text></post>\n" for i in range(5000))
+    with open(f"{scratch}/posts.xml", "w", encoding="utf-8") as f:
+        f.write(f"<posts>\n{records}</posts>\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        found = files.read_xml_records(spark, scratch, "post", ["id", "text"])
+        assert found.rdd.getNumPartitions() > 5
+        assert sorted(int(r["id"]) for r in found.collect()) == list(range(5000))
+        assert found.select("text").distinct().count() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_rejects_keep_the_line_of_the_file(spark, scratch):
+    with open(f"{scratch}/a.csv", "w", encoding="utf-8") as f:
+        f.write('name,n,word\n"B, c",NA,NaN\n"D, e", 7x ,\n\nF,8,NA\n')
+    rows, rejects = files.read_csv_with_nulls(spark, scratch, T.StructType.fromDDL("name string, n int, word string"))
+    assert sorted(map(tuple, rows.collect()), key=str) == [("B, c", None, None), ("D, e", None, None), ("F", 8, None)]
+    assert [r["line"] for r in rejects.collect()] == ['"D, e", 7x ,']
