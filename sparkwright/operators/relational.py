@@ -43,6 +43,21 @@ def check_key_alignment(a: DataFrame, b: DataFrame, key: str, order: str | None
     return out.withColumn("aligned", ok)
 
 
+def submission_faults(lines: DataFrame, expected: DataFrame, key: str, value: str) -> DataFrame:
+    """Ids of a prediction table that would make it invalid: (key, lines, fault).
+
+    The first fault that applies: ``foreign`` ids aren't expected, ``missing`` ones have no line,
+    ``repeated`` ones several, and ``empty`` ones no value.  A table that holds each expected id once,
+    with a value, gives no rows.  Only counts of each id are joined, so it doesn't matter how often one occurs.
+    """
+    own = lines.groupBy(key).agg(F.count("*").alias("lines"), F.count(value).alias("_values"))
+    wanted = expected.select(F.col(key).alias("_key")).distinct().withColumn("_wanted", F.lit(True))
+    fault = (F.when(F.col("_wanted").isNull(), "foreign").when(F.col("lines").isNull(), "missing")
+             .when(F.col("lines") > 1, "repeated").when(F.col("_values") == 0, "empty"))
+    return (own.join(wanted, F.col(key) == F.col("_key"), "full_outer").withColumn("fault", fault).where("fault is not null")
+            .select(F.coalesce(key, "_key").alias(key), F.coalesce("lines", F.lit(0)).alias("lines"), "fault"))
+
+
 def take_first(df: DataFrame, n: int, order: Sequence[str], by: Sequence[str] = (), salts: int = 64) -> DataFrame:
     """The first ``n`` rows by ``order`` (ties broken by the order columns as
     given), overall or within each ``by`` group.

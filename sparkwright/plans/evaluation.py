@@ -6,8 +6,11 @@ from the table's own columns, so the metric itself can be checked exactly.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkwright.functions.numeric import log_normalize
 from sparkwright.operators import metrics
@@ -15,8 +18,12 @@ from sparkwright.operators.encode import fit_standardizer, standardize_columns
 from sparkwright.operators.linear import coefficient_table, ols_fit
 from sparkwright.operators.models import gaussian_nb, gaussian_nb_scores
 from sparkwright.operators.neighbours import knn_vote as knn
+from sparkwright.operators.relational import check_key_alignment, submission_faults
 from sparkwright.plans.tabular import BANKS, is_train
 from sparkwright.session import load_table
+from sparkwright.sources.files import read_predictions
+
+log = logging.getLogger(__name__)
 
 
 def bank_predictions(posts: DataFrame) -> DataFrame:
@@ -253,3 +260,19 @@ v AS (SELECT loan_id, tl, count(*) AS n, min(r) AS best FROM p WHERE r <= 3 GROU
 SELECT loan_id, tl AS loan_status FROM (
   SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY n DESC, best) AS o FROM v) WHERE o = 1
 """
+
+
+def submission_audit(spark: SparkSession, path: str, template: DataFrame, key: str = "id", value: str = "upvotes") -> DataFrame:
+    """Check a prediction file, a headered CSV, before it is handed in; ``template`` has the ids that it must hold.
+
+    Returns the faulty ids.  The file as a whole is accepted if there are none, and
+    the log says whether it is and how its ids differ from the template's.
+    """
+    schema = T.StructType([T.StructField(key, template.schema[key].dataType), T.StructField(value, T.DoubleType())])
+    lines = read_predictions(spark, path, schema)
+    faults = submission_faults(lines, template, key, value).persist()
+    if faults.isEmpty():
+        log.info("%s: accepted", path)
+    else:
+        log.warning("%s: rejected; %s", path, check_key_alignment(template, lines, key).first().asDict())
+    return faults

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from sparkwright.operators.impute import impute_random_donor
 from sparkwright.operators.sampling import rank_by_draw
-from sparkwright.plans import classifiers, regressions
+from sparkwright.plans import classifiers, evaluation, regressions
 from sparkwright.session import shared_dir
+from sparkwright.sources import files
 
 
 def test_submission_is_written_and_covers_every_test_row(spark, small_dir):
@@ -35,3 +36,18 @@ def test_random_donors_fill_gaps_only(spark):
     found = {r["id"]: r["v"] for r in impute_random_donor(df, ["v"], df, "id").collect()}
     assert len(found) == 200
     assert all(v == i if i % 4 else v % 4 for i, v in found.items())
+
+
+def test_audit_finds_each_faulty_id(spark, tmp_path, caplog):
+    """Made-up predictions, some of them faulty."""
+    template = spark.createDataFrame([(i,) for i in range(1, 7)], "id long")
+    good = spark.createDataFrame([(i, 1.0) for i in range(1, 7)], "id long, upvotes double")
+    bad = spark.createDataFrame([(1, 1.0), (2, None), (3, 1.0), (3, 1.0), (4, None), (4, None), (6, 0.0), (9, 1.0), (9, None), (None, 2.0)], "id long, upvotes double")
+    for name, lines in (("good", good), ("bad", bad), ("none", good.limit(0))):
+        files.write_predictions(lines, f"{tmp_path}/{name}", ["id", "upvotes"])
+    with caplog.at_level("INFO"):
+        assert evaluation.submission_audit(spark, f"{tmp_path}/good", template).count() == 0
+        found = evaluation.submission_audit(spark, f"{tmp_path}/bad", template)
+    assert {tuple(r) for r in found.collect()} == {(2, 1, "empty"), (3, 2, "repeated"), (4, 2, "repeated"), (5, 0, "missing"), (9, 2, "foreign"), (None, 1, "foreign")}
+    assert [r.levelname for r in caplog.records if "ccepted" in r.message or "rejected" in r.message] == ["INFO", "WARNING"]
+    assert evaluation.submission_audit(spark, f"{tmp_path}/none", template).count() == 6
