@@ -3,13 +3,14 @@
 Texts are compared by shingles of five words (letters and digits, lower-cased).
 For every item size, windows of that many shingles slide over the documents; each
 window gets a 64-bit SimHash of its weighted shingles (a repeated one weighs more).
-A multi-index holds the items' fingerprints in eight blocks of eight bits: two
-fingerprints within ``RADIUS`` bits differ in at most two bits of some block, so
-looking up each block's close values finds all of them.  What it finds is decided
-by the exact weighted Jaccard similarity of the shingles.
+Fingerprints are compared in eight blocks of eight bits: two of them within
+``RADIUS`` bits differ in at most two bits of some block, so looking up each
+block's close values finds all of them.  What it finds is decided by the exact
+weighted Jaccard similarity of the shingles.
 
-A window without any shingle of an item has similarity 0.  Fingerprints are
-therefore only made for windows around shared shingles, which drops no match.
+An index of shingles names the items that a text shares enough of them with to be
+similar at all.  A window is only fingerprinted around an item's own shingles and
+compared with that item, which drops no match however many items there are.
 
 The benchmark is read in blocks of bounded size, each sent to all tasks, so it may
 grow; documents are scanned once per block.  Null and empty texts and items match
@@ -45,7 +46,7 @@ def _prints(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
 
 
 class BenchmarkIndex:
-    """Items by the shingles they hold, and by size and fingerprint."""
+    """Items with their fingerprints, and the items that hold each shingle."""
 
     def __init__(self, texts: list[bytes]):
         found = shingled(texts, WIDTH)
@@ -53,16 +54,11 @@ class BenchmarkIndex:
         self.items = [found.hashes[a:b] for a, b in zip(bounds, bounds[1:])]
         self.counts = [Counter(h.tolist()) for h in self.items]
         self.sizes = np.diff(bounds)
-        owner = np.repeat(np.arange(len(texts)), self.sizes)
-        order = np.argsort(found.hashes, kind="stable")
-        self.hashes, self.size_of = found.hashes[order], self.sizes[owner[order]]
+        self.prints = np.concatenate([_prints(h, np.array([0]), len(h)) if len(h) else np.zeros((1, 8), "u1") for h in self.items])
+        held = np.unique(np.rec.fromarrays([found.hashes, np.repeat(np.arange(len(texts)), self.sizes)], names="hash,item"))
+        self.hashes, self.owner = np.ascontiguousarray(held["hash"]), np.ascontiguousarray(held["item"])
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.hashes >> np.uint64(42)] = True
-        self.by_size = {}
-        for n in np.unique(self.sizes[self.sizes > 0]).tolist():
-            own = np.flatnonzero(self.sizes == n)
-            prints = np.concatenate([_prints(self.items[i], np.array([0]), n) for i in own])
-            self.by_size[n] = own, prints, [_NEAR[:, prints[:, b]] for b in range(8)]
 
     def find(self, texts: list[bytes]) -> list[tuple[int, int, float]]:
         """(text, item, similarity) for every item that a window of a text matches, with its best window."""
@@ -71,42 +67,49 @@ class BenchmarkIndex:
         left = np.searchsorted(self.hashes, found.hashes[hits])
         right = np.searchsorted(self.hashes, found.hashes[hits], "right")
         hits, left, right = (x[right > left] for x in (hits, left, right))
+        edges = np.searchsorted(hits, found.bounds)
         out = []
-        rows = np.searchsorted(found.bounds, hits, "right") - 1
-        for row in np.unique(rows).tolist():
-            own = rows == row
+        for row in np.flatnonzero(np.diff(edges)).tolist():
+            own = slice(edges[row], edges[row + 1])
             first, last = found.bounds[row:row + 2]
-            hashes = found.hashes[first:last]
-            spots: dict[int, list[int]] = {}
-            for at, a, b in zip((hits[own] - first).tolist(), left[own].tolist(), right[own].tolist()):
-                for size in set(self.size_of[a:b].tolist()):
-                    spots.setdefault(size, []).append(at)
-            best: dict[int, float] = {}
-            for size, at in spots.items():
-                self._match(hashes, size, np.array(at), best)
-            out += [(row, item, s) for item, s in best.items()]
+            for item in self._sharing(left[own], right[own], last - first):
+                similarity = self._best(found.hashes[first:last], hits[own] - first, item)
+                if similarity:
+                    out.append((row, item, similarity))
         return out
 
-    def _match(self, hashes: np.ndarray, size: int, spots: np.ndarray, best: dict[int, float]) -> None:
-        """Compare the windows that cover any of the spots with the items of a size."""
+    def _sharing(self, left: np.ndarray, right: np.ndarray, length: int) -> list[int]:
+        """The items that share enough shingles with a text of some length for a similar window.
+
+        ``left`` and ``right`` bound the owners of each shared shingle of the text.
+        """
+        starts, at, times = np.unique(left, return_index=True, return_counts=True)
+        many = right[at] - starts
+        entries = np.arange(many.sum()) + np.repeat(starts - np.cumsum(many) + many, many)
+        items, which = np.unique(self.owner[entries], return_inverse=True)
+        shared = np.bincount(which, np.repeat(times, many))
+        # Similarity s of a window and an item with n shingles together takes s / (1 + s) * n common ones.
+        together = self.sizes[items] + np.minimum(self.sizes[items], length)
+        return items[shared * (1 + SIMILARITY) >= SIMILARITY * together - 1e-6].tolist()
+
+    def _best(self, hashes: np.ndarray, spots: np.ndarray, item: int) -> float:
+        """The highest similarity of an item and the windows that cover any of its shingles; 0 below ``SIMILARITY``."""
+        size = int(self.sizes[item])
         window = min(size, len(hashes))
-        if window < SIMILARITY * size:
-            return
+        spots = spots[np.isin(hashes[spots], self.items[item])]
         covered = np.zeros(len(hashes) + 1, "int64")
         np.add.at(covered, np.maximum(spots - window + 1, 0), 1)
         np.add.at(covered, spots + 1, -1)
         starts = np.flatnonzero(np.cumsum(covered)[:len(hashes) - window + 1])
-        own, prints, near = self.by_size[size]
-        for part in np.array_split(starts, len(starts) // 4096 + 1):
+        best = 0.0
+        for part in np.split(starts, np.flatnonzero(np.diff(starts // 4096)) + 1):
             windows = _prints(hashes, part, window)
-            close = reduce(np.logical_or, (near[b][windows[:, b]] for b in range(8)))
-            at, item = np.nonzero(close)
-            bits = np.bitwise_count(windows[at] ^ prints[item]).sum(1)
-            for a, i in zip(part[at[bits <= RADIUS]].tolist(), own[item[bits <= RADIUS]].tolist()):
-                shared = (Counter(hashes[a:a + window].tolist()) & self.counts[i]).total()
-                similarity = shared / (window + size - shared)
-                if similarity >= SIMILARITY and similarity > best.get(i, 0):
-                    best[i] = similarity
+            close = _NEAR[windows, self.prints[item]].any(1)
+            close &= np.bitwise_count(windows ^ self.prints[item]).sum(1) <= RADIUS
+            for a in part[close].tolist():
+                shared = (Counter(hashes[a:a + window].tolist()) & self.counts[item]).total()
+                best = max(best, shared / (window + size - shared))
+        return best if best >= SIMILARITY else 0.0
 
 
 def benchmark_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text"):

@@ -1,13 +1,17 @@
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import numpy as np
 import xxhash
 from made_up_prose import prose
 from pyspark.sql import functions as F
 
 from sparkwright.llm import simhash_dedup
-from sparkwright.llm.decontaminate import benchmark_matches, without_benchmark
+from sparkwright.llm.decontaminate import RADIUS, SIMILARITY, BenchmarkIndex, benchmark_matches, without_benchmark
 from sparkwright.llm.fingerprints import close_fingerprints, fingerprint
+from sparkwright.llm.shingles import shingled
 from sparkwright.llm.simhash_dedup import components, fingerprint_links, linked, near_duplicates, simhash, without_near_duplicates
 
 
@@ -81,6 +85,60 @@ def test_benchmark_items_are_found_exact_and_near(spark, odd_docs):
     assert without_benchmark(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def _votes(hashes):
+    return sum(1 << b for b in range(64) if sum(int(h) >> b & 1 for h in hashes) * 2 > len(hashes))
+
+
+def _all_windows(texts, items):
+    """Every item's best window in every text, without an index."""
+    def parts(all_texts):
+        found = shingled([t.encode() for t in all_texts], 5)
+        return [found.hashes[a:b].tolist() for a, b in zip(found.bounds, found.bounds[1:])]
+
+    out = {}
+    for row, text in enumerate(parts(texts)):
+        for i, item in enumerate(parts(items)):
+            n = min(len(item), len(text))
+            for at in range(len(text) - n + 1) if n else ():
+                window = text[at:at + n]
+                shared = (Counter(window) & Counter(item)).total()
+                similarity = shared / (n + len(item) - shared)
+                if similarity >= SIMILARITY and (_votes(window) ^ _votes(item)).bit_count() <= RADIUS:
+                    out[row, i] = max(similarity, out.get((row, i), 0))
+    return out
+
+
+def test_benchmark_index_equals_all_windows():
+    draw = random.Random(3)
+    start = "answer the following question in one word"  # many items begin alike
+    items = [f"{start} {prose(i, draw.randrange(1, 40))}" for i in range(30)] + ["", "one", "a b c d e", "la " * 20, prose(5, 12), prose(5, 12)]
+    texts = ["", "one", "la " * 50, f"{start} " * 9]
+    for i in range(40):
+        words = f"{prose(100 + i, draw.randrange(30))} {draw.choice(items)} {draw.choice(items)} {prose(200 + i, 9)}".split()
+        for _ in range(draw.randrange(3)):
+            words[draw.randrange(len(words))] = "changed"
+        texts.append(" ".join(words))
+    found = {(row, i): s for row, i, s in BenchmarkIndex([t.encode() for t in items]).find([t.encode() for t in texts])}
+    expected = _all_windows(texts, items)
+    assert found.keys() == expected.keys() and len(found) > 50
+    assert all(abs(found[k] - expected[k]) < 1e-9 for k in found)
+
+
+def test_fingerprints_keep_nearly_all_similar_windows():
+    draw = np.random.default_rng(4)
+    lost = total = 0
+    for n in range(9, 101):
+        for _ in range(20):
+            item = draw.integers(0, 1 << 63, n, dtype="u8") * np.uint64(2) + draw.integers(0, 2, n, dtype="u8")
+            window = item.copy()
+            changed = int(n - SIMILARITY / (1 + SIMILARITY) * 2 * n + 1e-9)  # just similar enough
+            window[:changed] = draw.integers(0, 1 << 63, changed, dtype="u8")
+            bits = [(np.unpackbits(x.view("u1")).reshape(n, 64).sum(0) * 2 > n) for x in (item, window)]
+            lost += (bits[0] != bits[1]).sum() > RADIUS
+            total += 1
+    assert lost <= 0.005 * total
+
+
 def test_close_fingerprints_equal_all_pairs(spark, odd_docs):
     prints = _clumps(200, 7).view("i8")
     table = spark.createDataFrame([(int(p),) for p in prints], "fingerprint long")
