@@ -211,3 +211,27 @@ def feature_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEATURE_CHECKPOINT_SQL = "SELECT id, park_id, date, footfall FROM footfall"
+
+
+SHIFT_COLUMNS = ["user_id", "problem_id", "country", "rank", "level_type"]
+
+
+def train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far test submissions differ from train submissions in coders, problems and their attributes.
+
+    Lines are counted per coder and problem first, so the joins see each pair once.
+    """
+    lines = load_table(spark, data_dir, "submissions").groupBy("user_id", "problem_id").agg(
+        F.count_if(F.col("split") == "train").alias("train"), F.count_if(F.col("split") == "test").alias("test"))
+    rows = lines.join(load_table(spark, data_dir, "coders").select("user_id", "country", "rank"), "user_id", "left").join(
+        load_table(spark, data_dir, "problems").select("problem_id", "level_type"), "problem_id", "left")
+    return profile.value_shift(rows, {c: F.col(c) for c in SHIFT_COLUMNS}, "train", "test").withColumnsRenamed(
+        {"before_values": "train_values", "after_values": "test_values"})
+
+
+TRAIN_TEST_SHIFT_SQL = "WITH s AS (SELECT * FROM submissions LEFT JOIN coders USING (user_id) LEFT JOIN problems USING (problem_id)), " \
+    "sizes AS (SELECT count(*) FILTER (split = 'train') AS n, count(*) FILTER (split = 'test') AS m FROM s)" + "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS feature, count(*) FILTER (a > 0) AS train_values, count(*) FILTER (b > 0) AS test_values,
+       count(*) FILTER (a = 0 AND b > 0) AS new_values, coalesce(sum(b) FILTER (a = 0), 0)::BIGINT AS new_rows,
+       sum(abs(a / nullif(n, 0) - b / nullif(m, 0))) / 2 AS distance
+FROM (SELECT {c}, count(*) FILTER (split = 'train') AS a, count(*) FILTER (split = 'test') AS b FROM s GROUP BY {c}), sizes""" for c in SHIFT_COLUMNS)
