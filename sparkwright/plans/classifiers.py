@@ -1,5 +1,5 @@
-"""Classification jobs: attempt ranges, promotions, loan approval, tweet and
-post sentiment.
+"""Classification jobs: attempt ranges, promotions, loan approval and tweet
+sentiment.
 
 Each job prepares features with the library's operators, holds out a keyed
 20% of train rows to report a metric, fits Spark ML or closed-form models,
@@ -13,7 +13,7 @@ from functools import partial
 from functools import reduce as reduce_rows
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer, StopWordsRemover, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from sparkwright.functions import dates, numeric
 from sparkwright.functions.draws import keyed_uniform
 from sparkwright.functions.text import (
-    DEFAULT_STOPWORDS, clean_cyrillic_text, letter_tokens, ngrams, remove_stopwords, text_stats, word_runs,
+    DEFAULT_STOPWORDS, letter_tokens, ngrams, remove_stopwords, text_stats, word_runs,
 )
-from sparkwright.operators import classify, corpus, encode, impute, metrics, reduce, sampling
+from sparkwright.operators import classify, corpus, encode, impute, metrics, sampling
 from sparkwright.operators.models import design_matrix
-from sparkwright.plans.tabular import CODER_AS_OF, bank_score_sum, is_train
+from sparkwright.plans.tabular import CODER_AS_OF, is_train
 from sparkwright.plans.text import lexicon_table
 from sparkwright.session import cut_lineage, load_table, side_by_side
 from sparkwright.sources.files import submitted
@@ -34,7 +34,7 @@ from sparkwright.sources.files import submitted
 log = logging.getLogger(__name__)
 
 
-def _holdout(df: DataFrame, key: list[str], seed: int = 42, share: float = 0.2) -> Column:
+def holdout(df: DataFrame, key: list[str], seed: int = 42, share: float = 0.2) -> Column:
     """True for a keyed ~share of rows (a fixed, partition-independent holdout)."""
     return keyed_uniform(seed, "holdout", *[F.col(k) for k in key]) < F.lit(share)
 
@@ -47,39 +47,45 @@ def _number_copies(pred: DataFrame, keys: list[str], out: str) -> DataFrame:
 
 # ------------------------------------------------------------------ attempts
 
-def attempts_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Column]]:
+def attempts_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, dict[str, Column]], list[tuple[str, Column]]]:
+    """Submissions with what is known of their coder and problem, and how to describe either.
+
+    Returns the lines, the filled and derived columns of ``coder`` and ``problem``, and
+    the features, each with the side that it describes.
+    """
     subs = load_table(spark, data_dir, "submissions")
     coders = load_table(spark, data_dir, "coders")
     probs = load_table(spark, data_dir, "problems")
     df = subs.join(coders, "user_id", "left").join(probs, "problem_id", "left")
+    fitted = impute.fit_median_mode(df.filter(is_train()), ["points"], ["level_type"])
+    filled = {
+        "coder": {
+            "country": F.coalesce(F.col("country"), F.lit("unknown")),
+            "days_registered": dates.elapsed_days(F.col("registration_time_seconds"), CODER_AS_OF),
+            "days_offline": dates.elapsed_days(F.col("last_online_time_seconds"), CODER_AS_OF),
+        },
+        "problem": {
+            "level_type": F.coalesce(F.col("level_type"), F.lit(fitted["level_type"])),
+            "points": F.coalesce(F.col("points"), F.lit(fitted["points"])),
+        },
+    }
+    df = df.withColumns(filled["coder"] | filled["problem"])
     train = df.filter(is_train())
-    fitted = impute.fit_median_mode(train, ["points"], ["level_type"])
-    df = df.withColumns({
-        "country": F.coalesce(F.col("country"), F.lit("unknown")),
-        "level_type": F.coalesce(F.col("level_type"), F.lit(fitted["level_type"])),
-        "points": F.coalesce(F.col("points"), F.lit(fitted["points"])),
-        "days_registered": dates.elapsed_days(F.col("registration_time_seconds"), CODER_AS_OF),
-        "days_offline": dates.elapsed_days(F.col("last_online_time_seconds"), CODER_AS_OF),
-    })
-    train = df.filter(is_train())
-    levels = {c: encode.fitted_levels(train, c) for c in ["rank", "level_type", "country"]}
-    tags = encode.tag_vocabulary(probs, "tags")
-    feats: list[Column] = []
-    for c, lv in levels.items():
-        feats += [e.cast("double") for e in encode.one_hot_columns(c, lv).values()]
-    feats += [e.cast("double") for e in encode.tag_indicator_columns("tags", tags).values()]
-    feats += [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in
+    feats = [(side, e.cast("double")) for c, side in (("rank", "coder"), ("level_type", "problem"), ("country", "coder"))
+             for e in encode.one_hot_columns(c, encode.fitted_levels(train, c)).values()]
+    feats += [("problem", e.cast("double")) for e in encode.tag_indicator_columns("tags", encode.tag_vocabulary(probs, "tags")).values()]
+    feats += [("problem" if c == "points" else "coder", F.coalesce(F.col(c).cast("double"), F.lit(0.0))) for c in
               ["submission_count", "problem_solved", "contribution", "follower_count", "max_rating", "rating",
                "points", "days_registered", "days_offline"]]
-    return df, feats
+    return df, filled, feats
 
 
 def attempts_range_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Attempts-range class (1..6) of each test submission line from joined coder and problem attributes."""
-    df, feats = attempts_features(spark, data_dir)
-    df = df.withColumn("_hold", _holdout(df, ["user_id", "problem_id"], seed))
+    df, _, feats = attempts_inputs(spark, data_dir)
+    df = df.withColumn("_hold", holdout(df, ["user_id", "problem_id"], seed))
     x = df.select("user_id", "problem_id", "split", "_hold", F.col("attempts_range").cast("double").alias("label"),
-                  array_to_vector(F.array(*feats)).alias("features")).cache()
+                  array_to_vector(F.array(*[x for _, x in feats])).alias("features")).cache()
     fit_rows = x.filter(is_train() & F.col("label").isNotNull() & ~F.col("_hold"))
     forest = RandomForestClassifier(numTrees=50, maxDepth=10, seed=seed, featureSubsetStrategy="sqrt")
     hold = forest.fit(fit_rows).transform(x.filter(is_train() & F.col("label").isNotNull() & F.col("_hold")))
@@ -124,7 +130,7 @@ def _cv_f1(rows: DataFrame, candidates: dict, folds: int = 3) -> dict:
 def grid_search(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Stratified 3-fold search of logistic-regression C on positive-class F1, with a disjoint holdout."""
     x = employee_design(spark, data_dir).filter(is_train() & F.col("label").isNotNull())
-    x = x.withColumn("_hold", _holdout(x, ["employee_id"], seed))
+    x = x.withColumn("_hold", holdout(x, ["employee_id"], seed))
     tune = sampling.kfold_assign(x.filter(~F.col("_hold")), "employee_id", 3, seed, label="label").cache()
     n = tune.count()
 
@@ -143,7 +149,7 @@ def promotion_classifier(spark: SparkSession, data_dir: str, seed: int = 42) ->
     """Promotion 0/1 of each test employee from a weighted logistic or boosted model chosen by F1."""
     x = employee_design(spark, data_dir)
     lab = x.filter(is_train() & F.col("label").isNotNull())
-    lab = lab.withColumn("_hold", _holdout(lab, ["employee_id"], seed))
+    lab = lab.withColumn("_hold", holdout(lab, ["employee_id"], seed))
     pos_share = lab.agg(F.avg("label")).first()[0] or 0.5
     w = (1 - pos_share) / max(pos_share, 1e-9)
     lab = lab.withColumn("weight", F.when(F.col("label") == 1, F.lit(w)).otherwise(F.lit(1.0)))
@@ -175,7 +181,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str, seed: int = 42
     """
     e = load_table(spark, data_dir, "employees").fillna({"education": "Unknown", "previous_year_rating": 3.0})
     lab = e.filter(is_train() & F.col("is_promoted").isNotNull())
-    lab = lab.withColumn("_hold", _holdout(lab, ["employee_id"], seed)).withColumn(
+    lab = lab.withColumn("_hold", holdout(lab, ["employee_id"], seed)).withColumn(
         "label", F.col("is_promoted").cast("double"))
     feats = EMP_NUMS
     asm = VectorAssembler(inputCols=feats, outputCol="features")
@@ -348,7 +354,7 @@ def tweet_stack(spark: SparkSession, data_dir: str, n_max: int, c: float, goal:
     df = base.join(grams, "id").join(pol, "id").withColumn("label", F.col("label").cast("double"))
     labelled = is_train() & F.col("label").isNotNull()
     sizes = sampling.class_weights(df.filter(labelled), "label").select("label", "weight")
-    df = df.join(F.broadcast(sizes), "label", "left").withColumn("_hold", labelled & _holdout(df, ["id"], seed)).withColumn(
+    df = df.join(F.broadcast(sizes), "label", "left").withColumn("_hold", labelled & holdout(df, ["id"], seed)).withColumn(
         "fold", F.floor(keyed_uniform(seed, "stack-fold", F.col("id")) * folds).cast("int")).cache()
     fit_rows = df.filter(labelled)
     cv = CountVectorizer(inputCol="grams", outputCol="tf", minDF=1.0, vocabSize=2**31 - 1).fit(fit_rows)
@@ -392,44 +398,3 @@ def tweet_sentiment_stack(spark: SparkSession, data_dir: str) -> DataFrame:
 def hate_speech_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 label of each test tweet from unigram TF-IDF logistic regression (C=0.1), stacked."""
     return tweet_stack(spark, data_dir, n_max=1, c=0.1, goal="accuracy")[0]
-
-
-# ---------------------------------------------------------------- bank posts
-
-POST_MODELS = ["multinomial", "logistic", "naive_bayes", "linear_discriminant", "decision_tree",
-               "random_forest", "neural_network", "linear_svm", "boosted_trees"]
-
-
-def bank_post_sentiment(spark: SparkSession, data_dir: str, k: int = 250, seed: int = 42) -> DataFrame:
-    """Sentiment (-1, 0, 1) of each test post from a vote of nine models over
-    the truncated SVD of pruned, stemmed term counts of the cleaned text."""
-    posts = load_table(spark, data_dir, "bank_posts")
-    clean = posts.select("id", "split", bank_score_sum().alias("_s"),
-                         F.split(clean_cyrillic_text(F.col("text"), StopWordsRemover.loadDefaultStopWords("russian")), " ").alias("tokens"))
-    clean = clean.withColumn("tokens", F.filter("tokens", lambda w: w != F.lit("")))
-    stemmed = corpus.stem_tokens(clean, "id", "tokens", "russian")
-    counts = (stemmed.select("id", F.explode("tokens").alias("term")).filter(F.length("term") >= 3)
-              .groupBy("id", "term").agg(F.count(F.lit(1)).cast("int").alias("n")))
-    counts = corpus.prune_sparse_terms(counts, "id", 21)
-    coords = reduce.truncated_svd(counts, posts.select("id"), "id", "term", "n", k)
-    wide = coords.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("component", "coordinate"))).alias("_c"))
-    x = wide.select("id", array_to_vector(F.transform("_c", lambda s: s["coordinate"])).alias("features"))
-    x = x.join(clean.select("id", "split", (F.signum("_s") + 1).alias("label")), "id")
-    n_feat = len(x.select("features").first()[0])
-    lab = x.filter(is_train())
-    lab = cut_lineage(lab.withColumn("_hold", _holdout(lab, ["id"], seed)))
-
-    def fitted(rows):
-        balanced = cut_lineage(sampling.undersample(rows, "label", "id", seed).select("features", "label"))
-        return classify.fit_models(balanced, POST_MODELS, n_feat, 3)
-
-    scorers = fitted(lab.filter(~F.col("_hold")))
-    hold_votes = classify.vote(classify.long_predictions(
-        scorers, lab.filter(F.col("_hold")).select("id", "features"), "id"), "id")
-    f = metrics.f_measure(hold_votes.join(lab.select("id", "label"), "id"), "label", "prediction").first()
-    log.info("bank posts holdout macro F1 %s", f["macro"])
-    scorers = fitted(lab)
-    test_votes = classify.vote(classify.long_predictions(
-        scorers, x.filter(F.col("split") == "test").select("id", "features"), "id"), "id")
-    return test_votes.select("id", (F.col("prediction") - 1).cast("int").alias("label"))
-
