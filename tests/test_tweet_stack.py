@@ -6,9 +6,14 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from sparkwright.functions.stemmers import _is_cons
 from sparkwright.operators.audio import _normalize_one
+from sparkwright.operators.corpus import idf_value, tfidf_vectors
 from sparkwright.plans.classifiers import best_threshold, tweet_stack
 
 
@@ -32,3 +37,24 @@ def test_long_runs_of_y_and_constant_clips():
     assert [_is_cons("syyyy", i) for i in range(5)] == [True, False, True, False, True]
     assert isinstance(_is_cons("y" * 5000, 4999), bool)
     assert not _normalize_one(np.full(88200, 0.1, np.float32)).any()
+
+
+def test_terms_of_one_row_share_a_feature_without_changing_scores(spark):
+    draw = np.random.default_rng(3)
+    words = [[f"w{int(w)}" for w in draw.zipf(1.4, 6) % 500] for _ in range(80)] + [[]]  # made-up texts
+    rows = spark.createDataFrame([(i, w, float(i % 2), i % 4 != 0) for i, w in enumerate(words)], "id long, terms array<string>, label double, train boolean").cache()
+    terms = CountVectorizer(inputCol="terms", outputCol="tf", minDF=1.0).fit(rows.filter("train"))
+    seen = [set(w) for i, w in enumerate(words) if i % 4 != 0]
+    idf = np.array([idf_value(len(seen), sum(t in w for w in seen)) for t in terms.vocabulary])
+    scaled = F.transform(vector_to_array("tf"), lambda x, i: x * F.array(*map(F.lit, idf.tolist()))[i])
+    norm = F.sqrt(F.aggregate("x", F.lit(0.0), lambda a, v: a + v * v))
+    plain = terms.transform(rows).withColumn("x", scaled).withColumn("features", array_to_vector(F.transform("x", lambda v: F.when(norm > 0, v / norm).otherwise(0.0))))
+    short = tfidf_vectors(rows, "id", "terms", F.col("train")).cache()
+
+    def scores(df):
+        # The model sees only some of the rows that the vectors were fitted on.
+        model = LogisticRegression(regParam=0.02, maxIter=200, tol=1e-10, standardization=False).fit(df.filter("train and id % 5 > 0"))
+        return np.array([r[0][1] for r in model.transform(df).orderBy("id").select("rawPrediction").collect()])
+
+    assert short.first()["features"].size < len(terms.vocabulary)
+    assert np.allclose(scores(short), scores(plain), atol=1e-4)
