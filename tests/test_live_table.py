@@ -26,3 +26,10 @@ def test_single_file_and_gaps(spark, odd_dir):
     got = live_table.footfall_live_table(spark, odd_dir)
     res = duck(odd_dir).execute(live_table.FOOTFALL_LIVE_TABLE_SQL)
     assert same_rows(got.columns, got.collect(), [d[0] for d in res.description], res.fetchall()) is None
+
+
+def test_many_small_files_are_one_batch(spark, small_dir, scratch):
+    load_table(spark, small_dir, "footfall").repartition(6).write.parquet(f"{scratch}/footfall.parquet")
+    folder = fresh_dir(spark, "live-test")
+    live_table.follow(live_table.table_stream(spark, scratch, "footfall"), ["park_id", "date"], "id", ["footfall"], folder)
+    assert spark.read.parquet(f"{folder}/versions").select("version").distinct().count() == 1
