@@ -19,11 +19,11 @@ from sparkwright.session import fresh_dir, local_path
 
 
 def text_stats_stream(spark: SparkSession, source: str, key: str = "id", text: str = "tweet",
-                      max_files_per_trigger: int = 1, glob: str | None = None) -> DataFrame:
+                      max_bytes_per_trigger: int = 256 << 20, glob: str | None = None) -> DataFrame:
     """A streaming DataFrame of ``key`` and the seven statistics of ``text``,
     reading the Parquet files of the folder ``source`` (those matching
-    ``glob`` when given) as they arrive."""
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    ``glob`` when given) as they arrive, in batches of ``max_bytes_per_trigger``."""
+    reader = spark.readStream.option("maxBytesPerTrigger", max_bytes_per_trigger)
     batch = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)

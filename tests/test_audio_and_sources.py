@@ -204,6 +204,13 @@ def test_stream_equals_batch_and_restarts_without_repeats(spark, scratch):
     assert got == exp
 
 
+def test_small_files_share_a_batch_of_the_stream(spark, scratch):
+    spark.range(6).selectExpr("id", "'made up' AS tweet").repartition(6).write.parquet(f"{scratch}/src")
+    run_to_sink(text_stats_stream(spark, f"{scratch}/src"), f"{scratch}/sink", f"{scratch}/ckpt")
+    assert spark.read.parquet(f"{scratch}/sink").count() == 6
+    assert [f for f in os.listdir(f"{scratch}/ckpt/commits") if f.isdigit()] == ["0"]
+
+
 def test_one_xml_file_is_read_by_several_tasks(spark, scratch):
     records = "".join(f"<post><id>{i}</id><text>made up \U0001F600 {'x' * 50}</text></post>\n" for i in range(5000))
     with open(f"{scratch}/posts.xml", "w", encoding="utf-8") as f:
