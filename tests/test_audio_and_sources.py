@@ -204,12 +204,13 @@ def test_stream_equals_batch_and_restarts_without_repeats(spark, scratch):
     assert got == exp
 
 
-def test_clips_are_decoded_once(spark, scratch, capsys):
+def test_clips_are_decoded_and_resampled_once(spark, scratch, capsys):
     _wav(os.path.join(scratch, "1.wav"), [1, 2, 3], 8000, 1)
     clips = media.scan_audio(spark, scratch).filter(F.col("samples").isNotNull())
     audio.mfcc_features(audio.mono_resample(clips)).select("id", "mfcc").explain()
     steps = [line for line in capsys.readouterr().out.splitlines() if "ArrowEvalPython" in line]
     assert sum(line.count("decode(") for line in steps) == 1
+    assert sum(line.count("resample(") for line in steps) == 1
 
 
 def test_small_files_share_a_batch_of_the_stream(spark, scratch):
