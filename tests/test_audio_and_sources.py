@@ -241,3 +241,12 @@ def test_rejects_keep_the_line_of_the_file(spark, scratch):
     rows, rejects = files.read_csv_with_nulls(spark, scratch, T.StructType.fromDDL("name string, n int, word string"))
     assert sorted(map(tuple, rows.collect()), key=str) == [("B, c", None, None), ("D, e", None, None), ("F", 8, None)]
     assert [r["line"] for r in rejects.collect()] == ['"D, e", 7x ,']
+
+
+def test_clips_come_from_a_table_of_files_too(spark, scratch):
+    _wav(os.path.join(scratch, "7.wav"), [1, 2, 3, 4], 8000, 2)
+    with open(os.path.join(scratch, "7.wav"), "rb") as fh:
+        table = spark.createDataFrame([("a3/7.wav", fh.read(), 5), ("8.wav", b"made up, not a clip", None)], "path string, content binary, label int")
+    rows = {r["id"]: r for r in media.scan_audio(spark, table).collect()}
+    assert rows[7]["samples"] == [1, 2, 3, 4] and rows[7]["channels"] == 2 and rows[7]["label"] == 5
+    assert rows[8]["samples"] is None and rows[8]["error"]
